@@ -33,6 +33,9 @@ from sitepulse.schemas import LABEL_COLUMNS
 from sitepulse.session import checkpoint_dir
 
 ROWID = "rowid"
+# Dashboard rows are narrow (about 200 bytes); a million make a partition of a
+# comfortable size for the numbering sort and the Parquet files it writes.
+ROWS_PER_PARTITION = 1_000_000
 _ORG_LABELS = ("vid", "buid", *LABEL_COLUMNS)
 
 
@@ -88,7 +91,20 @@ def _sort_keys(flag: str, order: Sequence[str]) -> list[Column]:
     return [F.col(flag).desc(), *[F.col(c).asc_nulls_first() for c in order]]
 
 
-def number_rows(df: DataFrame, order: Sequence[str], base: int, flag: str, id_col: str = ROWID) -> DataFrame:
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Range partitions for ``rows`` dashboard rows, at most the shuffle-partition setting."""
+    cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(cap, -(-rows // ROWS_PER_PARTITION)))
+
+
+def number_rows(
+    df: DataFrame,
+    order: Sequence[str],
+    base: int,
+    flag: str,
+    id_col: str = ROWID,
+    partitions: int | None = None,
+) -> DataFrame:
     """Give rows whose ``flag`` is true the ids ``base + 1, base + 2, ...`` in ``order``.
 
     A distributed prefix sum: range-partition and sort by the order, note each
@@ -102,7 +118,7 @@ def number_rows(df: DataFrame, order: Sequence[str], base: int, flag: str, id_co
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = _sort_keys(flag, order)
     placed = (
         df.repartitionByRange(n, *keys)
@@ -234,11 +250,11 @@ class DashboardTable:
         # Materialise once: the report plan runs a single time, and the
         # numbering below samples and sorts these rows only.
         merged = merged.checkpoint(eager=True)
-        numbered = number_rows(merged, spec.order, base, "_insert")
-        stats = {r["_action"]: r["n"] for r in numbered.groupBy("_action").agg(F.count(F.lit(1)).alias("n")).collect()}
+        stats = {r["_action"]: r["n"] for r in merged.groupBy("_action").agg(F.count(F.lit(1)).alias("n")).collect()}
         result = MergeResult(int(stats.get("insert", 0)), int(stats.get("update", 0)))
         if result.inserted or result.updated:
-            self._write(numbered, "overwrite")
+            n = partitions_for(self.spark, sum(stats.values()))
+            self._write(number_rows(merged, spec.order, base, "_insert", partitions=n), "overwrite")
         return result
 
     def append(self, rows: DataFrame) -> int:
@@ -246,8 +262,8 @@ class DashboardTable:
         rows = conform(rows, self.spec).withColumn(ROWID, F.lit(None).cast("long")).withColumn("_insert", F.lit(True))
         checkpoint_dir(self.spark)
         rows = rows.checkpoint(eager=True)
-        numbered = number_rows(rows, self.spec.order, self.max_rowid(), "_insert")
-        count = numbered.count()
+        count = rows.count()
         if count:
-            self._write(numbered, "append")
+            n = partitions_for(self.spark, count)
+            self._write(number_rows(rows, self.spec.order, self.max_rowid(), "_insert", partitions=n), "append")
         return count

@@ -10,10 +10,20 @@ included.  Other parameters (range, run instant) are keyword arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from sitepulse.config import DEFAULT_CONFIG, FISCAL_YEAR_2023, DateRange, ReportConfig
+from pyspark.sql import functions as F
+
+from sitepulse.config import (
+    DEFAULT_CONFIG,
+    FISCAL_YEAR_2023,
+    SITE_ZONE,
+    DateRange,
+    ReportConfig,
+    today_range,
+    yesterday_range,
+)
 from sitepulse.operators.merge import DashboardTable
-from sitepulse.plans import daily, monthly
+from sitepulse.operators.org import site_org
+from sitepulse.plans import blocks, calendar, daily, monthly, scorecards
 from sitepulse.plans.report import Report
 from sitepulse.session import work_path
 from sitepulse.sources.tables import Sources
@@ -117,3 +127,143 @@ def monthly_devices_by_type(spark: SparkSession, source_dir: str, window: DateRa
 
 def offroll_mean_across_sites(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
     return monthly.offroll_mean_across_sites(Sources.parquet(spark, source_dir), window, DEFAULT_CONFIG)
+
+
+# -- scorecards -----------------------------------------------------------------
+
+
+def daily_scorecard(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return run_into_new_table(spark, source_dir, scorecards.DAILY_SCORECARD, window)
+
+
+def monthly_scorecard(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return run_into_new_table(spark, source_dir, scorecards.MONTHLY_SCORECARD, window)
+
+
+def monthly_incident_cctv(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return run_into_new_table(spark, source_dir, scorecards.MONTHLY_INCIDENT_CCTV, window)
+
+
+def monthly_scorecard_by_month(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return run_into_new_table(spark, source_dir, scorecards.MONTHLY_SCORECARD_BY_MONTH, window)
+
+
+# -- scorecard blocks on their own -------------------------------------------------
+
+
+def day_highlights(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return blocks.day_highlights(Sources.parquet(spark, source_dir), window)
+
+
+def day_staff(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return blocks.day_staff(Sources.parquet(spark, source_dir), window)
+
+
+def day_agency(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return blocks.day_agency(Sources.parquet(spark, source_dir), window)
+
+
+def day_cameras(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return blocks.day_cameras(Sources.parquet(spark, source_dir), window, DEFAULT_CONFIG)
+
+
+def day_access(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return blocks.day_access(Sources.parquet(spark, source_dir), window, DEFAULT_CONFIG)
+
+
+def day_all_devices(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return blocks.day_all_devices(Sources.parquet(spark, source_dir), window, DEFAULT_CONFIG)
+
+
+def _per_active_site(sources: Sources, block, fill: bool = True) -> DataFrame:
+    """A period block for every active site (zeros without facts), or only where it has a row."""
+    org = site_org(sources, DEFAULT_CONFIG)
+    measures = [c for c in block.columns if c != "siid"]
+    if not fill:
+        return block.join(org.ids(), "siid", "left_semi").select("siid", *measures)
+    zero = F.lit(0).cast("bigint")
+    return org.frame.select("siid").join(block, "siid", "left").select(
+        "siid", *[F.coalesce(F.col(m), zero).alias(m) for m in measures]
+    )
+
+
+def _period_block(spark: SparkSession, source_dir: str, window: DateRange, make, fill: bool = True) -> DataFrame:
+    sources = Sources.parquet(spark, source_dir)
+    org = site_org(sources, DEFAULT_CONFIG)
+    return _per_active_site(sources, make(sources, blocks.Periods(window), org), fill)
+
+
+def period_incidents(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return _period_block(spark, source_dir, window, blocks.period_incidents)
+
+
+def period_intelligence(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return _period_block(spark, source_dir, window, blocks.period_intelligence)
+
+
+def period_vigilance(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return _period_block(spark, source_dir, window, blocks.period_vigilance)
+
+
+def period_highlights(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return _period_block(spark, source_dir, window, blocks.period_highlights)
+
+
+def period_staff(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return _period_block(spark, source_dir, window, blocks.period_staff)
+
+
+def period_agency(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return _period_block(spark, source_dir, window, blocks.period_agency)
+
+
+def _devices_of(cls: str):
+    def make(sources, periods, org):
+        return blocks.period_devices(sources, periods, DEFAULT_CONFIG, org, [cls])
+
+    return make
+
+
+def period_cameras(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return _period_block(spark, source_dir, window, _devices_of("cameras"))
+
+
+def period_access(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return _period_block(spark, source_dir, window, _devices_of("access"))
+
+
+def period_all_devices(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return _period_block(spark, source_dir, window, _devices_of("all"))
+
+
+def period_cctv_per_report(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    return _period_block(spark, source_dir, window, blocks.period_cctv_per_report, fill=False)
+
+
+# -- scheduled single-day loads ---------------------------------------------------
+
+# Run instants of the scheduled loads as the sample data expects them.
+AGENCY_TODAY_RUN = "2024-03-15T20:00:00Z"
+CCTV_YESTERDAY_RUN = "2024-03-01T02:00:00Z"
+
+
+def daily_agency_today(spark: SparkSession, source_dir: str, run_at: str = AGENCY_TODAY_RUN) -> DataFrame:
+    """Today's agency strength, today being the sites' local day at ``run_at``."""
+    return run_into_new_table(spark, source_dir, daily.DAILY_AGENCY_TODAY, today_range(run_at, SITE_ZONE))
+
+
+def daily_cctv_yesterday(spark: SparkSession, source_dir: str, run_at: str = CCTV_YESTERDAY_RUN) -> DataFrame:
+    """Yesterday's cctv highlight, yesterday being the local day before ``run_at``."""
+    return run_into_new_table(spark, source_dir, daily.DAILY_CCTV, yesterday_range(run_at, SITE_ZONE))
+
+
+# -- dimensions -------------------------------------------------------------------
+
+
+def active_site_org(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The validated organisation dimension of the active sites."""
+    return site_org(Sources.parquet(spark, source_dir), DEFAULT_CONFIG).frame
+
+
+def fiscal_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.fiscal_calendar(Sources.parquet(spark, source_dir))

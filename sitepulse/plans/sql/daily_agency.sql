@@ -1,5 +1,5 @@
--- Daily contracted guard strength: per active site and report day, sums of
--- available, approved (reported as authorized) and deficiency over kept rows.
+-- Daily contracted guard strength: per active site and report day, sums of available,
+-- approved (reported as authorized) and deficiency over kept rows.
 WITH kept AS (
     SELECT DISTINCT *
     FROM dsragencysecstaff
@@ -21,7 +21,7 @@ daily AS (
            SUM(COALESCE(approved, 0)) AS authorized,
            SUM(COALESCE(deficiency, 0)) AS deficiency
     FROM kept
-    GROUP BY 1, 2
+    GROUP BY siid, dsrdate
 )
 SELECT CAST(row_number() OVER (ORDER BY g.dsrdate, o.siid) AS BIGINT) AS rowid,
        o.vid, o.buid, o.siid, o.vname, o.buname, o.siname, o.vcode, o.bucode, o.sicode,
@@ -30,8 +30,8 @@ SELECT CAST(row_number() OVER (ORDER BY g.dsrdate, o.siid) AS BIGINT) AS rowid,
        CAST(quarter(g.dsrdate) AS INT) AS quarter,
        upper(strftime(g.dsrdate, '%b')) AS monthname,
        CAST(year(g.dsrdate) AS INT) AS year,
-       CAST(available AS BIGINT) AS available,
-       CAST(authorized AS BIGINT) AS authorized,
-       CAST(deficiency AS BIGINT) AS deficiency
+       CAST(g.available AS BIGINT) AS available,
+       CAST(g.authorized AS BIGINT) AS authorized,
+       CAST(g.deficiency AS BIGINT) AS deficiency
 FROM daily g
 JOIN org o ON o.siid = g.siid

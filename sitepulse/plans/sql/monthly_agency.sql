@@ -1,6 +1,6 @@
 -- Monthly contracted guard strength: per active site and calendar month, sums of
--- available, authorized and deficiency over kept rows, divided by the number of
--- distinct report days among them, truncated toward zero.
+-- available, authorized and deficiency over kept rows divided by their distinct report
+-- days, truncated toward zero.
 WITH kept AS (
     SELECT DISTINCT *
     FROM dsragencysecstaff
@@ -23,16 +23,16 @@ monthly AS (
            SUM(COALESCE(deficiency, 0)) AS deficiency,
            COUNT(DISTINCT dsrdate) AS days
     FROM kept
-    GROUP BY 1, 2
+    GROUP BY siid, m
 )
-SELECT CAST(row_number() OVER (ORDER BY year(m), month(m), o.siid) AS BIGINT) AS rowid,
+SELECT CAST(row_number() OVER (ORDER BY year(g.m), month(g.m), o.siid) AS BIGINT) AS rowid,
        o.vid, o.buid, o.siid, o.vname, o.buname, o.siname, o.vcode, o.bucode, o.sicode,
-       CAST(month(m) AS INT) AS month,
-       CAST(quarter(m - INTERVAL 3 MONTH) AS INT) AS quarter,
-       upper(strftime(m, '%b')) AS monthname,
-       CAST(year(m) AS INT) AS year,
-       CAST(available // days AS BIGINT) AS available,
-       CAST(authorized // days AS BIGINT) AS authorized,
-       CAST(deficiency // days AS BIGINT) AS deficiency
+       CAST(month(g.m) AS INT) AS month,
+       CAST(quarter(g.m - INTERVAL 3 MONTH) AS INT) AS quarter,
+       upper(strftime(g.m, '%b')) AS monthname,
+       CAST(year(g.m) AS INT) AS year,
+       CAST(g.available // g.days AS BIGINT) AS available,
+       CAST(g.authorized // g.days AS BIGINT) AS authorized,
+       CAST(g.deficiency // g.days AS BIGINT) AS deficiency
 FROM monthly g
 JOIN org o ON o.siid = g.siid
