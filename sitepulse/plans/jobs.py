@@ -18,12 +18,13 @@ from sitepulse.config import (
     SITE_ZONE,
     DateRange,
     ReportConfig,
+    month_range,
     today_range,
     yesterday_range,
 )
 from sitepulse.operators.merge import DashboardTable
 from sitepulse.operators.org import site_org
-from sitepulse.plans import blocks, calendar, daily, monthly, scorecards
+from sitepulse.plans import blocks, calendar, daily, loads, monthly, scorecards
 from sitepulse.plans.report import Report
 from sitepulse.session import work_path
 from sitepulse.sources.tables import Sources
@@ -267,3 +268,60 @@ def active_site_org(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fiscal_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return calendar.fiscal_calendar(Sources.parquet(spark, source_dir))
+
+
+# -- sequences of runs into one table -----------------------------------------------
+
+# The two overlapping daily cctv loads: the first half year, then September on.
+FIRST_LOAD = DateRange("2023-04-01", "2023-09-30")
+SECOND_LOAD = DateRange("2023-09-01", "2024-03-31")
+# Entry time before which the first agency load saw its rows.
+LATE_ROWS_CUTOFF = "2024-03-01T00:00:00"
+MARCH_2024 = month_range(2024, 3)
+
+
+def _two_cctv_loads(spark: SparkSession, source_dir: str):
+    table = new_table(spark, daily.DAILY_CCTV)
+    results = loads.run_ranges(daily.DAILY_CCTV, Sources.parquet(spark, source_dir), [FIRST_LOAD, SECOND_LOAD], table)
+    return table, results
+
+
+def upsert_overlapping_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily cctv table after two overlapping loads: updates keep their ids, new keys follow the maximum."""
+    table, _ = _two_cctv_loads(spark, source_dir)
+    return table.read()
+
+
+def merge_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows the second of the two overlapping cctv loads inserted and updated."""
+    _, results = _two_cctv_loads(spark, source_dir)
+    return results[-1].to_frame(spark)
+
+
+def backfill_daily_devices_by_month(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    """Daily device health loaded one calendar month at a time, in date order."""
+    table = new_table(spark, daily.DAILY_DEVICES)
+    loads.backfill_by_month(daily.DAILY_DEVICES, Sources.parquet(spark, source_dir), window, table)
+    return table.read()
+
+
+def append_by_category(spark: SparkSession, source_dir: str, window: DateRange = MARCH_2024) -> DataFrame:
+    """Daily staff per vendor appended twice over the same range: every row twice, with new ids."""
+    table = new_table(spark, daily.DAILY_AGENCY_BY_VENDOR)
+    loads.run_ranges(daily.DAILY_AGENCY_BY_VENDOR, Sources.parquet(spark, source_dir), [window, window], table, mode="append")
+    return table.read()
+
+
+def late_rows_restatement(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    """Daily agency strength loaded from rows entered before the cut-off, then reloaded from all rows."""
+    table = new_table(spark, daily.DAILY_AGENCY)
+    loads.restate_after_late_rows(daily.DAILY_AGENCY, Sources.parquet(spark, source_dir), window, table, LATE_ROWS_CUTOFF)
+    return table.read()
+
+
+def month_to_date_restatement(spark: SparkSession, source_dir: str, month: DateRange = MARCH_2024) -> DataFrame:
+    """Monthly agency strength rerun every day of a month over the month to date."""
+    table = new_table(spark, monthly.MONTHLY_AGENCY)
+    runs = loads.month_to_date_runs(month)
+    loads.run_ranges(monthly.MONTHLY_AGENCY, Sources.parquet(spark, source_dir), runs, table)
+    return table.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,15 +11,20 @@ from pyspark.sql import SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Merges cut lineage with reliable checkpoints there; a run without one fails
-    early instead of falling back to executor-local storage.
+    Merges cut lineage with reliable checkpoints there.  A single-machine
+    session (``local`` master) without one gets a new private folder, since its
+    local disk is the only storage its tasks share; on a cluster a run without
+    the setting fails early instead of falling back to executor-local storage.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+        if not d and sc.master.startswith("local"):
+            d = tempfile.mkdtemp(prefix="sitepulse-ckpt-")
         if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(d)
+            d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared location")
     return d
