@@ -24,7 +24,7 @@ from sitepulse.config import (
 )
 from sitepulse.operators.merge import DashboardTable
 from sitepulse.operators.org import site_org
-from sitepulse.plans import blocks, calendar, daily, loads, monthly, scorecards
+from sitepulse.plans import blocks, calendar, daily, loads, monthly, quality, scorecards
 from sitepulse.plans.report import Report
 from sitepulse.session import work_path
 from sitepulse.sources.tables import Sources
@@ -325,3 +325,13 @@ def month_to_date_restatement(spark: SparkSession, source_dir: str, month: DateR
     runs = loads.month_to_date_runs(month)
     loads.run_ranges(monthly.MONTHLY_AGENCY, Sources.parquet(spark, source_dir), runs, table)
     return table.read()
+
+
+# -- data quality -------------------------------------------------------------------
+
+
+def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality counts per fact table; rows of unknown sites are first quarantined to a side table."""
+    sources = Sources.parquet(spark, source_dir)
+    quality.quarantine_unknown_sites(sources, work_path(spark, "quarantine"))
+    return quality.source_quality(sources)
