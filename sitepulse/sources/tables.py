@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.config import DateRange
-from sitepulse.schemas import FACTS, SOURCE_SCHEMAS
+from sitepulse.schemas import DIMENSIONS, FACTS, SOURCE_SCHEMAS
 
 Loader = Callable[[str], DataFrame]
 
@@ -89,7 +89,11 @@ class Sources:
         """The same sources with some tables swapped for given DataFrames."""
         merged = dict(self._overrides)
         merged.update({k: _conform(v, k) for k, v in tables.items()})
-        return Sources(self.spark, self._loader, merged, self.known_before)
+        out = Sources(self.spark, self._loader, merged, self.known_before)
+        if not set(tables) & set(DIMENSIONS):
+            # Same dimensions: the validated organisation still holds.
+            out._cache = self._cache
+        return out
 
     def as_known_before(self, instant: dt.datetime | str) -> Sources:
         """Replay the facts as they stood before an entry time (local, no zone)."""
