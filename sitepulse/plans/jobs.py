@@ -19,6 +19,7 @@ from sitepulse.config import (
     DateRange,
     ReportConfig,
     month_range,
+    month_to_date_range,
     today_range,
     yesterday_range,
 )
@@ -335,3 +336,49 @@ def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources.parquet(spark, source_dir)
     quality.quarantine_unknown_sites(sources, work_path(spark, "quarantine"))
     return quality.source_quality(sources)
+
+
+# -- scheduled batches ----------------------------------------------------------------
+
+DAILY_REPORTS = (
+    daily.DAILY_ACS,
+    daily.DAILY_CCTV,
+    daily.DAILY_AGENCY,
+    daily.DAILY_AGENCY_BY_VENDOR,
+    daily.DAILY_OFFROLL,
+    daily.DAILY_ONROLL,
+    daily.DAILY_ONROLL_STAFFING,
+    daily.DAILY_DEVICES,
+    daily.DAILY_DEVICES_BY_TYPE,
+    daily.DAILY_VISITORS,
+    daily.DAILY_REPORT_STATUS,
+    daily.DAILY_INCIDENTS,
+    scorecards.DAILY_SCORECARD,
+)
+MONTHLY_REPORTS = (
+    monthly.MONTHLY_AGENCY,
+    monthly.MONTHLY_AGENCY_BY_VENDOR,
+    monthly.MONTHLY_OFFROLL,
+    monthly.MONTHLY_ONROLL_STAFFING,
+    monthly.MONTHLY_DEVICES,
+    monthly.MONTHLY_DEVICES_BY_TYPE,
+    scorecards.MONTHLY_SCORECARD,
+    scorecards.MONTHLY_INCIDENT_CCTV,
+)
+# Run instants of the scheduled batches as the sample data expects them.
+DAILY_BATCH_RUN = "2024-03-01T02:00:00Z"
+MONTHLY_BATCH_RUN = "2024-03-15T20:00:00Z"
+
+
+def daily_batch(spark: SparkSession, source_dir: str, run_at: str = DAILY_BATCH_RUN) -> DataFrame:
+    """The nightly load: every daily report for the sites' local yesterday, each into its own table."""
+    return loads.run_batch(
+        spark, DAILY_REPORTS, Sources.parquet(spark, source_dir), yesterday_range(run_at, SITE_ZONE), work_path(spark, "daily")
+    )
+
+
+def monthly_batch(spark: SparkSession, source_dir: str, run_at: str = MONTHLY_BATCH_RUN) -> DataFrame:
+    """The daily month-to-date load: the monthly reports and period scorecards, each into its own table."""
+    return loads.run_batch(
+        spark, MONTHLY_REPORTS, Sources.parquet(spark, source_dir), month_to_date_range(run_at, SITE_ZONE), work_path(spark, "monthly")
+    )

@@ -72,3 +72,27 @@ def restate_after_late_rows(
     first = report.run(sources.as_known_before(known_before), window, table, cfg)
     second = report.run(sources, window, table, cfg)
     return first, second
+
+
+def run_batch(
+    spark,
+    reports: Sequence[Report],
+    sources: Sources,
+    window: DateRange,
+    root: str,
+    cfg: ReportConfig = DEFAULT_CONFIG,
+):
+    """Run each report over ``window`` into its own table ``<root>/<report name>``.
+
+    Returns one row per report -- report, table path, inserted and updated
+    rows -- as a DataFrame.  The reports share the sources, so the
+    organisation dimension is read and validated once for the whole batch.
+    """
+    out = []
+    for report in reports:
+        path = f"{root.rstrip('/')}/{report.name}"
+        result = report.run(sources, window, report.table_at(spark, path), cfg)
+        out.append((report.name, path, window.start, window.end, result.inserted, result.updated))
+    return spark.createDataFrame(
+        out, "report string, table_path string, range_start date, range_end date, inserted bigint, updated bigint"
+    )
