@@ -67,12 +67,20 @@ class TableSpec:
         return [c for c in self.row_columns if c in _ORG_LABELS and c not in self.key]
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The table's row columns, in order, cast to their declared types."""
-    missing = [c for c in spec.row_columns if c not in rows.columns]
+    have = set(rows.columns)
+    missing = [c for c in spec.row_columns if c not in have]
     if missing:
         raise ValueError(f"{spec.name}: rows lack columns {missing}")
-    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.row_schema.fields])
+    # One SQL projection: a single call however wide the table is.
+    return rows.selectExpr(
+        *[f"CAST({_q(f.name)} AS {f.dataType.simpleString()}) AS {_q(f.name)}" for f in spec.row_schema.fields]
+    )
 
 
 @dataclass(frozen=True)
@@ -111,15 +119,23 @@ def number_rows(
     row's partition and position, checkpoint, count flagged rows per partition
     (one small row per partition), and add each partition's running offset.
     No step gathers the rows in one task, however large one site or day is.
-    Rows without the flag keep ``id_col`` as it is.
+    Rows without the flag keep ``id_col`` as it is.  With ``partitions=1``,
+    which :func:`partitions_for` gives only for a counted row set of at most
+    ``ROWS_PER_PARTITION`` rows, one sorted partition numbers the rows.
 
     Range partitioning samples its input in a separate pass, so ``df`` should
     be materialised already (a checkpoint or a written table).
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = _sort_keys(flag, order)
+    if n == 1:
+        # Few rows (the caller sized the partitions from the row count): one
+        # sorted partition numbers them in order with no sampling or counts.
+        placed = df.repartition(1).sortWithinPartitions(*keys)
+        new_id = F.lit(base).cast("long") + F.monotonically_increasing_id() + 1
+        return placed.withColumn(id_col, F.when(F.col(flag), new_id).otherwise(F.col(id_col)))
+    checkpoint_dir(spark)
     placed = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
@@ -227,27 +243,29 @@ class DashboardTable:
             old = scan.where(touched)
             base = int(scan.agg(F.coalesce(F.max(ROWID), F.lit(0))).first()[0])
 
-        n = rows.select(*[F.col(c).alias(f"n_{c}") for c in spec.row_columns], F.lit(True).alias("_n"))
-        o = old.select(*[F.col(c).alias(f"o_{c}") for c in spec.columns], F.lit(True).alias("_o"))
+        n = rows.selectExpr(*[f"{_q(c)} AS {_q('n_' + c)}" for c in spec.row_columns], "true AS _n")
+        o = old.selectExpr(*[f"{_q(c)} AS {_q('o_' + c)}" for c in spec.columns], "true AS _o")
         on = reduce(lambda a, b: a & b, [F.col(f"n_{k}").eqNullSafe(F.col(f"o_{k}")) for k in spec.key])
         j = n.join(o, on, "full_outer")
-        is_new, is_old = F.col("_n").isNotNull(), F.col("_o").isNotNull()
-        outside = is_new & ~_partition_filter(partitions, [f"n_{c}" for c in pcols])
-
-        def pick(c: str) -> Column:
+        codes = [reduce(lambda a, b: a * 100 + b, [int(v) for v in p]) for p in partitions]
+        # (year, month) as one number, 202403, as in the partition filter
+        code = f"CAST({_q('n_' + pcols[0])} AS BIGINT)"
+        for c in pcols[1:]:
+            code = f"({code}) * 100 + CAST({_q('n_' + c)} AS BIGINT)"
+        outside = f"_n AND NOT ({code}) IN ({', '.join(str(c) for c in codes)})"
+        message = f"{spec.name}: row outside the touched partitions".replace("'", "")
+
+        def pick(c: str) -> str:
             if c in spec.labels and not spec.refresh_labels:
-                return F.when(is_old, F.col(f"o_{c}")).otherwise(F.col(f"n_{c}")).alias(c)
-            return F.when(is_new, F.col(f"n_{c}")).otherwise(F.col(f"o_{c}")).alias(c)
-
-        merged = j.select(
-            F.col(f"o_{ROWID}").alias(ROWID),
-            *[pick(c) for c in spec.row_columns],
-            F.when(outside, F.raise_error(F.lit(f"{spec.name}: row outside the touched partitions")))
-            .when(is_new & is_old, F.lit("update"))
-            .when(is_new, F.lit("insert"))
-            .otherwise(F.lit("keep"))
-            .alias("_action"),
-        ).withColumn("_insert", F.col("_action") == F.lit("insert"))
+                return f"CASE WHEN _o THEN {_q('o_' + c)} ELSE {_q('n_' + c)} END AS {_q(c)}"
+            return f"CASE WHEN _n THEN {_q('n_' + c)} ELSE {_q('o_' + c)} END AS {_q(c)}"
+
+        action = (
+            f"CASE WHEN {outside} THEN raise_error('{message}') "
+            "WHEN _n AND _o THEN 'update' WHEN _n THEN 'insert' ELSE 'keep' END AS _action"
+        )
+        merged = j.selectExpr(f"{_q('o_' + ROWID)} AS {ROWID}", *[pick(c) for c in spec.row_columns], action)
+        merged = merged.selectExpr("*", "_action = 'insert' AS _insert")
         # Materialise once: the report plan runs a single time, and the
         # numbering below samples and sorts these rows only.
         merged = merged.checkpoint(eager=True)
