@@ -28,6 +28,7 @@ from sitepulse.operators.org import site_org
 from sitepulse.plans import blocks, calendar, daily, loads, monthly, quality, scorecards
 from sitepulse.plans.report import Report
 from sitepulse.session import work_path
+from sitepulse.sources import jdbc
 from sitepulse.sources.tables import Sources
 
 
@@ -382,3 +383,26 @@ def monthly_batch(spark: SparkSession, source_dir: str, run_at: str = MONTHLY_BA
     return loads.run_batch(
         spark, MONTHLY_REPORTS, Sources.parquet(spark, source_dir), month_to_date_range(run_at, SITE_ZONE), work_path(spark, "monthly")
     )
+
+
+# -- publishing -------------------------------------------------------------------------
+
+
+def sqlserver_dashboard_sync(
+    spark: SparkSession,
+    source_dir: str,
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+    target: str = "dbo.SITE",
+) -> DataFrame:
+    """Publish the site table to the reporting database by staging it and merging on ``siid``.
+
+    Returns the staged rows.  Without ``url`` the job stops after preparing
+    them (a dry run); with it, the rows are written to ``<target>_staging``
+    and merged into ``target`` in the database.
+    """
+    site = Sources.parquet(spark, source_dir).dimension("site")
+    staged = jdbc.stage_rows(site, ["siid"])
+    if url:
+        jdbc.publish(staged, url, target, ["siid"], [c for c in staged.columns if c != "siid"], properties or {})
+    return staged

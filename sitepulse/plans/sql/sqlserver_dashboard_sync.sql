@@ -1,0 +1,3 @@
+-- Rows staged for publishing the site table: one per siid, as stored.
+SELECT siid, vid, buid, siname, sicode, sistatus
+FROM site

@@ -110,3 +110,15 @@ def _execute(spark: SparkSession, url: str, properties: Mapping[str, str], state
             st.close()
     finally:
         conn.close()
+
+
+def stage_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows as they go to the staging table: one per key (the greatest row wins), key columns first.
+
+    A ``MERGE`` fails when two staged rows match one target row, so repeated
+    keys are resolved here, with a map-side pre-aggregate, before staging.
+    """
+    from sitepulse.operators.dedup import last_per_key
+
+    rest = [c for c in rows.columns if c not in key]
+    return last_per_key(rows, list(key)).select(*key, *rest)
