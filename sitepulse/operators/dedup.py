@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 def drop_copies(df: DataFrame, id_col: str) -> DataFrame:
     """Keep one row per entry id.
 
-    Replayed entries are exact copies that share their id, so any survivor is
-    right.  Ids are near-unique, so the shuffle on the id spreads evenly even
-    when one site holds a large share of the rows; apply row filters first so
-    only kept rows are shuffled.
+    Replayed entries are exact copies that share their id, so removing whole
+    duplicate rows (the id among the columns) keeps one row per id.  Grouping
+    on the whole row needs no aggregate buffers, so Spark uses a hash
+    aggregate (with a map-side partial) even when text columns ride along, and
+    the shuffle is hashed on the near-unique id with the rest, so it spreads
+    evenly when one site holds a large share of the rows.  Apply row filters
+    and column pruning first so only kept columns of kept rows are shuffled.
     """
-    return df.dropDuplicates([id_col])
+    if id_col not in df.columns:
+        raise ValueError(f"copy removal needs the entry id {id_col!r} among the columns")
+    return df.dropDuplicates()
 
 
 def last_per_key(df: DataFrame, key: Sequence[str], order: str | None = None) -> DataFrame:

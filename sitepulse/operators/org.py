@@ -61,9 +61,10 @@ class Org:
     frame: DataFrame
     active_sites: int
     broadcastable: bool
+    active_ids: DataFrame | None = None  # the active site ids, without label joins
 
     def ids(self) -> DataFrame:
-        ids = self.frame.select("siid")
+        ids = self.active_ids if self.active_ids is not None else self.frame.select("siid")
         return F.broadcast(ids) if self.broadcastable else ids
 
     def rows(self) -> DataFrame:
@@ -95,7 +96,7 @@ def site_org(sources: Sources, cfg: ReportConfig = DEFAULT_CONFIG) -> Org:
             .join(small(business, sizes["business"]), "buid", "left")
             .select(*ORG_COLUMNS)
         )
-        return Org(frame, n_active, n_active <= limit)
+        return Org(frame, n_active, n_active <= limit, active.select("siid"))
 
     return sources.memo(f"org:{cfg.categories.active_status}:{cfg.broadcast_max_sites}", build)
 

@@ -41,23 +41,26 @@ def _fact(sources: Sources, name: str, window: DateRange, org: Org | None) -> Da
 
 
 def day_highlights(sources: Sources, window: DateRange, org: Org | None = None) -> DataFrame:
-    """The highest-``seq`` form per site-day, cleaned; pairs are 0 when either side is missing."""
-    f = _fact(sources, "dsrkeyhighlights", window, org)
-    last = f.groupBy("siid", "dsrdate").agg(F.max_by(F.struct(*HIGHLIGHT_COUNTERS), F.col("seq")).alias("h"))
-
-    def h(c: str) -> Column:
-        return F.col(f"h.{c}")
+    """The highest-``seq`` form per site-day, cleaned; pairs are 0 when either side is missing.
 
-    return last.select(
+    Each form is cleaned to whole numbers first, so the per-site-day pick is a
+    ``max_by`` per counter on fixed-width values (a hash aggregate with a
+    map-side partial); copies of a form share its ``seq`` and values.
+    """
+    f = _fact(sources, "dsrkeyhighlights", window, org)
+    cleaned = f.select(
         "siid",
-        F.col("dsrdate").alias("date"),
-        clean_int(h("cctv")).alias("cctv"),
-        clean_int(h("acs")).alias("acs"),
-        pair_sum_strict(h("toolboxsecurity"), h("toolboxsafety")).alias("toolbox"),
-        pair_sum_strict(h("trainingonroll"), h("trainingoffroll")).alias("training"),
-        clean_int(h("securitymockdrills")).alias("securitymockdrills"),
-        clean_int(h("surpriseround")).alias("surpriseround"),
+        "dsrdate",
+        "seq",
+        clean_int("cctv").alias("cctv"),
+        clean_int("acs").alias("acs"),
+        pair_sum_strict("toolboxsecurity", "toolboxsafety").alias("toolbox"),
+        pair_sum_strict("trainingonroll", "trainingoffroll").alias("training"),
+        clean_int("securitymockdrills").alias("securitymockdrills"),
+        clean_int("surpriseround").alias("surpriseround"),
     )
+    outs = ["cctv", "acs", "toolbox", "training", "securitymockdrills", "surpriseround"]
+    return cleaned.groupBy("siid", F.col("dsrdate").alias("date")).agg(*[F.max_by(c, "seq").alias(c) for c in outs])
 
 
 def day_staff(sources: Sources, window: DateRange, org: Org | None = None) -> DataFrame:
