@@ -12,9 +12,11 @@ Its rows carry a natural key and a surrogate ``rowid``.  An upsert
 4. rewrites only the touched partitions (dynamic partition overwrite).
 
 Nothing is ever deleted, and a rerun with the same rows changes nothing.
-The merged rows are materialised with a reliable checkpoint in the shared
-checkpoint folder before the overwrite, which both fixes the row numbering and
-cuts the lineage to the files being replaced.  Assume one writer per table.
+The merged rows are staged once as Parquet in the shared checkpoint folder
+before the overwrite, which both fixes the row numbering and cuts the lineage
+to the files being replaced; the staged folders are removed after the write.
+When the touched partitions hold no rows yet (a new table, a new month) the
+join is skipped and every row is an insert.  Assume one writer per table.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql import types as T
 
 from sitepulse.operators.dedup import last_per_key
 from sitepulse.schemas import LABEL_COLUMNS
-from sitepulse.session import checkpoint_dir
+from sitepulse.session import Scratch, checkpoint_dir
 
 ROWID = "rowid"
 # Dashboard rows are narrow (about 200 bytes); a million make a partition of a
@@ -112,6 +114,7 @@ def number_rows(
     flag: str,
     id_col: str = ROWID,
     partitions: int | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Give rows whose ``flag`` is true the ids ``base + 1, base + 2, ...`` in ``order``.
 
@@ -124,7 +127,9 @@ def number_rows(
     ``ROWS_PER_PARTITION`` rows, one sorted partition numbers the rows.
 
     Range partitioning samples its input in a separate pass, so ``df`` should
-    be materialised already (a checkpoint or a written table).
+    be materialised already (staged or a written table).  The placed rows are
+    staged in ``scratch``; the caller closes it once the result is written
+    (without one, the staged rows stay in the checkpoint folder).
     """
     spark = df.sparkSession
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -132,17 +137,16 @@ def number_rows(
     if n == 1:
         # Few rows (the caller sized the partitions from the row count): one
         # sorted partition numbers them in order with no sampling or counts.
-        placed = df.repartition(1).sortWithinPartitions(*keys)
+        placed = df.coalesce(1).sortWithinPartitions(*keys)
         new_id = F.lit(base).cast("long") + F.monotonically_increasing_id() + 1
         return placed.withColumn(id_col, F.when(F.col(flag), new_id).otherwise(F.col(id_col)))
-    checkpoint_dir(spark)
     placed = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-        .checkpoint(eager=True)
     )
+    placed = (scratch or Scratch(spark, "numbering")).stage(placed, "placed")
     counts = {r["_part"]: r["n"] for r in placed.where(F.col(flag)).groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
         return placed.drop("_part", "_pos")
@@ -237,23 +241,59 @@ class DashboardTable:
             return MergeResult(0, 0)
         touched = _partition_filter(partitions, pcols)
         scan = self._scan()
-        if scan is None:
-            old, base = self.spark.createDataFrame([], spec.schema), 0
-        else:
-            old = scan.where(touched)
-            base = int(scan.agg(F.coalesce(F.max(ROWID), F.lit(0))).first()[0])
+        old, base = None, 0
+        if scan is not None:
+            # One pass over the table's rowid column: its maximum, and whether
+            # the touched partitions hold rows (partition columns only, so the
+            # count needs no data pages).
+            first = scan.agg(
+                F.coalesce(F.max(ROWID), F.lit(0)).alias("base"), F.count_if(touched).alias("old")
+            ).first()
+            base = int(first["base"])
+            if first["old"]:
+                old = scan.where(touched)
 
+        codes = [reduce(lambda a, b: a * 100 + b, [int(v) for v in p]) for p in partitions]
+        message = f"{spec.name}: row outside the touched partitions".replace("'", "")
+
+        def outside(prefix: str) -> str:
+            # (year, month) as one number, 202403, as in the partition filter
+            code = f"CAST({_q(prefix + pcols[0])} AS BIGINT)"
+            for c in pcols[1:]:
+                code = f"({code}) * 100 + CAST({_q(prefix + c)} AS BIGINT)"
+            return f"NOT ({code}) IN ({', '.join(str(c) for c in codes)})"
+
+        with Scratch(self.spark, spec.name) as scratch:
+            if old is None:
+                # Nothing stored in the touched partitions: every row is new.
+                merged = rows.selectExpr(
+                    f"CAST(NULL AS BIGINT) AS {ROWID}",
+                    *[_q(c) for c in spec.row_columns],
+                    f"CASE WHEN {outside('')} THEN raise_error('{message}') ELSE 'insert' END AS _action",
+                )
+            else:
+                merged = self._joined(rows, old, f"_n AND {outside('n_')}", message)
+            merged = merged.selectExpr("*", "_action = 'insert' AS _insert")
+            # Stage once: the report plan runs a single time, and the
+            # numbering below samples and sorts these rows only.
+            merged = scratch.stage(merged, "merged")
+            stats = {
+                r["_action"]: r["n"] for r in merged.groupBy("_action").agg(F.count(F.lit(1)).alias("n")).collect()
+            }
+            result = MergeResult(int(stats.get("insert", 0)), int(stats.get("update", 0)))
+            if result.inserted or result.updated:
+                n = partitions_for(self.spark, sum(stats.values()))
+                numbered = number_rows(merged, spec.order, base, "_insert", partitions=n, scratch=scratch)
+                self._write(numbered, "overwrite")
+        return result
+
+    def _joined(self, rows: DataFrame, old: DataFrame, outside: str, message: str) -> DataFrame:
+        """New rows full-outer-joined to the stored rows of the touched partitions."""
+        spec = self.spec
         n = rows.selectExpr(*[f"{_q(c)} AS {_q('n_' + c)}" for c in spec.row_columns], "true AS _n")
         o = old.selectExpr(*[f"{_q(c)} AS {_q('o_' + c)}" for c in spec.columns], "true AS _o")
         on = reduce(lambda a, b: a & b, [F.col(f"n_{k}").eqNullSafe(F.col(f"o_{k}")) for k in spec.key])
         j = n.join(o, on, "full_outer")
-        codes = [reduce(lambda a, b: a * 100 + b, [int(v) for v in p]) for p in partitions]
-        # (year, month) as one number, 202403, as in the partition filter
-        code = f"CAST({_q('n_' + pcols[0])} AS BIGINT)"
-        for c in pcols[1:]:
-            code = f"({code}) * 100 + CAST({_q('n_' + c)} AS BIGINT)"
-        outside = f"_n AND NOT ({code}) IN ({', '.join(str(c) for c in codes)})"
-        message = f"{spec.name}: row outside the touched partitions".replace("'", "")
 
         def pick(c: str) -> str:
             if c in spec.labels and not spec.refresh_labels:
@@ -264,25 +304,17 @@ class DashboardTable:
             f"CASE WHEN {outside} THEN raise_error('{message}') "
             "WHEN _n AND _o THEN 'update' WHEN _n THEN 'insert' ELSE 'keep' END AS _action"
         )
-        merged = j.selectExpr(f"{_q('o_' + ROWID)} AS {ROWID}", *[pick(c) for c in spec.row_columns], action)
-        merged = merged.selectExpr("*", "_action = 'insert' AS _insert")
-        # Materialise once: the report plan runs a single time, and the
-        # numbering below samples and sorts these rows only.
-        merged = merged.checkpoint(eager=True)
-        stats = {r["_action"]: r["n"] for r in merged.groupBy("_action").agg(F.count(F.lit(1)).alias("n")).collect()}
-        result = MergeResult(int(stats.get("insert", 0)), int(stats.get("update", 0)))
-        if result.inserted or result.updated:
-            n = partitions_for(self.spark, sum(stats.values()))
-            self._write(number_rows(merged, spec.order, base, "_insert", partitions=n), "overwrite")
-        return result
+        return j.selectExpr(f"{_q('o_' + ROWID)} AS {ROWID}", *[pick(c) for c in spec.row_columns], action)
 
     def append(self, rows: DataFrame) -> int:
         """Insert every row with new ids and no key check (a rerun duplicates rows)."""
         rows = conform(rows, self.spec).withColumn(ROWID, F.lit(None).cast("long")).withColumn("_insert", F.lit(True))
         checkpoint_dir(self.spark)
-        rows = rows.checkpoint(eager=True)
-        count = rows.count()
-        if count:
-            n = partitions_for(self.spark, count)
-            self._write(number_rows(rows, self.spec.order, self.max_rowid(), "_insert", partitions=n), "append")
+        with Scratch(self.spark, self.spec.name) as scratch:
+            rows = scratch.stage(rows, "appended")
+            count = rows.count()
+            if count:
+                n = partitions_for(self.spark, count)
+                numbered = number_rows(rows, self.spec.order, self.max_rowid(), "_insert", partitions=n, scratch=scratch)
+                self._write(numbered, "append")
         return count

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -35,6 +35,45 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/sitepulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run wrote itself (staged rows), on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+class Scratch:
+    """Staged intermediate rows of one job, as Parquet in the shared checkpoint folder.
+
+    :meth:`stage` writes a frame once, in parallel, and reads it back: the
+    plan runs a single time (an RDD checkpoint computes it twice unless it is
+    also cached) and the lineage is cut, so later steps may overwrite the
+    files the frame was read from.  A lost executor only reruns its own
+    write tasks.  :meth:`close` removes the folders this scratch wrote.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.name = name
+        self._paths: list[str] = []
+
+    def stage(self, df: DataFrame, label: str) -> DataFrame:
+        path = work_path(self.spark, f"stage-{self.name}-{label}")
+        self._paths.append(path)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        while self._paths:
+            remove_path(self.spark, self._paths.pop())
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.close()
+
+
 def build_session(app_name: str = "sitepulse", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs rely on (AQE, dynamic partition overwrite)."""
     b = SparkSession.builder.appName(app_name)
