@@ -161,9 +161,12 @@ class Categories:
 @dataclass(frozen=True)
 class ReportConfig:
     categories: Categories = field(default_factory=Categories)
-    # Largest active-site dimension (rows) that is broadcast to the fact scans;
-    # above it the organisation joins shuffle instead.
+    # Largest active-site id set (rows, 8 bytes each) that is broadcast to the
+    # fact scans for the semi-join; above it the joins shuffle instead.
     broadcast_max_sites: int = 2_000_000
+    # Largest labelled organisation frame, by the measured size of its ids,
+    # names and codes, that is broadcast to label aggregated rows.
+    broadcast_max_label_bytes: int = 64 * 1024 * 1024
 
     def with_categories(self, **kw) -> ReportConfig:
         return replace(self, categories=replace(self.categories, **kw))

@@ -12,10 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from sitepulse.config import DEFAULT_CONFIG, DateRange, ReportConfig
 from sitepulse.operators.merge import DashboardTable, MergeResult
+from sitepulse.operators.org import site_org
 from sitepulse.plans.report import Report
+from sitepulse.session import checkpoint_dir
 from sitepulse.sources.tables import Sources
 
 
@@ -81,18 +84,32 @@ def run_batch(
     window: DateRange,
     root: str,
     cfg: ReportConfig = DEFAULT_CONFIG,
+    parallel: int = 4,
 ):
     """Run each report over ``window`` into its own table ``<root>/<report name>``.
 
     Returns one row per report -- report, table path, inserted and updated
     rows -- as a DataFrame.  The reports share the sources, so the
     organisation dimension is read and validated once for the whole batch.
+    The reports write different tables, so up to ``parallel`` of them are
+    submitted at once from driver threads: a one-day run is many small
+    stages, and concurrent jobs keep the executors busy between them.  A
+    failed report fails the batch after the others finish; rerunning the
+    batch is safe, since each merge is idempotent.
     """
-    out = []
-    for report in reports:
+    # Shared state first, before the threads start: the checkpoint folder and
+    # the validated organisation dimension.
+    checkpoint_dir(spark)
+    site_org(sources, cfg)
+
+    def one(report: Report):
         path = f"{root.rstrip('/')}/{report.name}"
         result = report.run(sources, window, report.table_at(spark, path), cfg)
-        out.append((report.name, path, window.start, window.end, result.inserted, result.updated))
+        return (report.name, path, window.start, window.end, result.inserted, result.updated)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(one, r) for r in reports]
+        out = [f.result() for f in futures]
     return spark.createDataFrame(
         out, "report string, table_path string, range_start date, range_end date, inserted bigint, updated bigint"
     )
