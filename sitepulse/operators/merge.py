@@ -35,9 +35,10 @@ from sitepulse.schemas import LABEL_COLUMNS
 from sitepulse.session import Scratch, checkpoint_dir
 
 ROWID = "rowid"
-# Dashboard rows are narrow (about 200 bytes); a million make a partition of a
-# comfortable size for the numbering sort and the Parquet files it writes.
-ROWS_PER_PARTITION = 1_000_000
+# Dashboard rows are narrow (about 200 bytes); a quarter million make a
+# partition of about 50 MB, small enough that the numbering sort and the
+# Parquet files it writes spread over many tasks once merges grow.
+ROWS_PER_PARTITION = 250_000
 _ORG_LABELS = ("vid", "buid", *LABEL_COLUMNS)
 
 
@@ -96,9 +97,9 @@ class MergeResult:
         )
 
 
-def _sort_keys(flag: str, order: Sequence[str]) -> list[Column]:
-    # Rows to number come first (flag true), then the table order, NULL first.
-    return [F.col(flag).desc(), *[F.col(c).asc_nulls_first() for c in order]]
+def _sort_keys(order: Sequence[str]) -> list[Column]:
+    # The table order, NULL first.
+    return [F.col(c).asc_nulls_first() for c in order]
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
@@ -118,13 +119,16 @@ def number_rows(
 ) -> DataFrame:
     """Give rows whose ``flag`` is true the ids ``base + 1, base + 2, ...`` in ``order``.
 
-    A distributed prefix sum: range-partition and sort by the order, note each
-    row's partition and position, checkpoint, count flagged rows per partition
-    (one small row per partition), and add each partition's running offset.
-    No step gathers the rows in one task, however large one site or day is.
-    Rows without the flag keep ``id_col`` as it is.  With ``partitions=1``,
-    which :func:`partitions_for` gives only for a counted row set of at most
-    ``ROWS_PER_PARTITION`` rows, one sorted partition numbers the rows.
+    Only flagged rows are placed; the others keep ``id_col`` as it is and are
+    unioned back unsorted, so a merge that mostly updates sorts only its
+    inserts.  Flagged rows are numbered by a distributed prefix sum:
+    range-partition and sort them by the order, note each row's partition and
+    position, stage, count rows per partition (one small row per partition),
+    and add each partition's running offset.  No step gathers the rows in one
+    task, however large one site or day is.  With ``partitions=1``, which
+    :func:`partitions_for` gives only for at most ``ROWS_PER_PARTITION``
+    counted rows, one sorted partition numbers them.  ``partitions`` is best
+    sized from the flagged rows.
 
     Range partitioning samples its input in a separate pass, so ``df`` should
     be materialised already (staged or a written table).  The placed rows are
@@ -133,23 +137,25 @@ def number_rows(
     """
     spark = df.sparkSession
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    keys = _sort_keys(flag, order)
+    keys = _sort_keys(order)
+    is_new = F.coalesce(F.col(flag), F.lit(False))
+    todo, rest = df.where(is_new), df.where(~is_new)
     if n == 1:
         # Few rows (the caller sized the partitions from the row count): one
         # sorted partition numbers them in order with no sampling or counts.
-        placed = df.coalesce(1).sortWithinPartitions(*keys)
+        placed = todo.coalesce(1).sortWithinPartitions(*keys)
         new_id = F.lit(base).cast("long") + F.monotonically_increasing_id() + 1
-        return placed.withColumn(id_col, F.when(F.col(flag), new_id).otherwise(F.col(id_col)))
+        return placed.withColumn(id_col, new_id).unionByName(rest)
     placed = (
-        df.repartitionByRange(n, *keys)
+        todo.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     )
     placed = (scratch or Scratch(spark, "numbering")).stage(placed, "placed")
-    counts = {r["_part"]: r["n"] for r in placed.where(F.col(flag)).groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["_part"]: r["n"] for r in placed.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
-        return placed.drop("_part", "_pos")
+        return rest
     parts = max(counts) + 1
     offsets, run = [], 0
     for p in range(parts):
@@ -157,7 +163,7 @@ def number_rows(
         run += counts.get(p, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_part") + 1)
     new_id = F.lit(base).cast("long") + offset + F.col("_pos") + 1
-    return placed.withColumn(id_col, F.when(F.col(flag), new_id).otherwise(F.col(id_col))).drop("_part", "_pos")
+    return placed.withColumn(id_col, new_id).drop("_part", "_pos").unionByName(rest)
 
 
 def _partition_code(names: Sequence[str]) -> Column:
@@ -282,7 +288,7 @@ class DashboardTable:
             }
             result = MergeResult(int(stats.get("insert", 0)), int(stats.get("update", 0)))
             if result.inserted or result.updated:
-                n = partitions_for(self.spark, sum(stats.values()))
+                n = partitions_for(self.spark, result.inserted)
                 numbered = number_rows(merged, spec.order, base, "_insert", partitions=n, scratch=scratch)
                 self._write(numbered, "overwrite")
         return result
