@@ -37,6 +37,21 @@ def read_table(
     return reader.load()
 
 
+def bounds_query(table: str, column: str) -> str:
+    """The subquery that finds a column's bounds for a partitioned read."""
+    return f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
+
+
+def id_bounds(
+    spark: SparkSession, url: str, table: str, column: str, properties: Mapping[str, str]
+) -> tuple[int | None, int | None]:
+    """Smallest and largest value of an integer column, computed by the database (one row back)."""
+    row = read_table(spark, url, bounds_query(table, column), properties).first()
+    if row is None or row["lo"] is None:
+        return None, None
+    return int(row["lo"]), int(row["hi"])
+
+
 def _q(name: str) -> str:
     return "[" + name.replace("]", "]]") + "]"
 

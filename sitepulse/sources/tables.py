@@ -69,19 +69,31 @@ class Sources:
         url: str,
         properties: Mapping[str, str],
         table_names: Mapping[str, str] | None = None,
+        fact_partitions: int = 0,
     ) -> Sources:
         """Tables read from a reporting database over JDBC.
 
         ``table_names`` maps a source name to the database table (default: the
         upper-case source name).  Range filters on the day column are pushed
-        into the database query by Spark's JDBC source.
+        into the database query by Spark's JDBC source.  With
+        ``fact_partitions`` > 1, each fact table is read as that many parallel
+        range queries on its entry id (one small query finds the id bounds),
+        so no single connection carries a whole fact table; ids are dense
+        and unique, so the ranges hold similar row counts.
         """
-        from sitepulse.sources.jdbc import read_table
+        from sitepulse.sources.jdbc import id_bounds, read_table
 
         names = dict(table_names or {})
 
         def load(name: str) -> DataFrame:
-            return _conform(read_table(spark, url, names.get(name, name.upper()), properties), name)
+            table = names.get(name, name.upper())
+            if fact_partitions > 1 and name in FACTS:
+                id_col = FACTS[name][0]
+                lo, hi = id_bounds(spark, url, table, id_col, properties)
+                if lo is not None and hi is not None and hi > lo:
+                    df = read_table(spark, url, table, properties, id_col, str(lo), str(hi), fact_partitions)
+                    return _conform(df, name)
+            return _conform(read_table(spark, url, table, properties), name)
 
         return cls(spark, load)
 

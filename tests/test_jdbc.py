@@ -1,6 +1,6 @@
 """Statements and staged rows of the reporting-database publisher (no database is contacted)."""
 
-from sitepulse.sources.jdbc import merge_statement, stage_rows
+from sitepulse.sources.jdbc import bounds_query, merge_statement, stage_rows
 
 
 def test_merge_statement_updates_matches_and_inserts_the_rest():
@@ -21,3 +21,7 @@ def test_staged_rows_have_one_row_per_key(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "e")], "siid bigint, name string")
     got = {r.siid: r.name for r in stage_rows(df, ["siid"]).collect()}
     assert got == {None: "e", 1: "b", 2: "c"}
+
+
+def test_bounds_query_asks_the_database_for_one_row():
+    assert bounds_query("dbo.DSRSECAUTO", "dsrid") == "(SELECT MIN(dsrid) AS lo, MAX(dsrid) AS hi FROM dbo.DSRSECAUTO) bounds"
