@@ -4,7 +4,8 @@ A Structured Streaming query reads newly arrived rows of one fact table and,
 for each micro-batch (``foreachBatch``):
 
 1. lands the batch in an arrival store, a Parquet folder partitioned by the
-   year-month of the rows' report day, and records the batch as landed;
+   year-month of the rows' report day and by batch id, and records the batch
+   as landed;
 2. finds the periods the batch touches -- (site, day) or (site, month) --
    late rows for old days included;
 3. restates those periods from *all* rows arrived so far: the arrival store,
@@ -14,7 +15,9 @@ for each micro-batch (``foreachBatch``):
    touched year-month partitions.
 
 Progress is checkpointed by the streaming query itself.  A batch replayed
-after a failure finds its landing recorded and does not land again, and its
+after a failure finds its landing recorded and does not land again; one that
+failed before the record was written lands again over its own (year-month,
+batch) partitions, which dynamic overwrite replaces rather than adds to.  Its
 restatement and merge give the same table, so a restart resumes without loss
 or double counting.  The work per batch grows with the periods the batch
 touches, not with the history: the arrival store is read only in the touched
@@ -37,6 +40,7 @@ from sitepulse.schemas import FACTS, SOURCE_SCHEMAS
 from sitepulse.sources.tables import Sources
 
 YM = "_ym"  # year * 100 + month of the report day, the arrival store's partition
+BATCH = "_batch"  # micro-batch id, the arrival store's second partition level
 PERIOD = "_period"
 
 
@@ -74,19 +78,28 @@ class ArrivalStore:
         return path_exists(self.spark, self._marker(batch_id))
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
-        """Append a batch once; a replay of a landed batch does nothing."""
+        """Store a batch once; a replay replaces its own partitions instead of adding rows."""
         if self.landed(batch_id):
             return
-        batch.withColumn(YM, _year_month(_day(self.source))).write.mode("append").partitionBy(YM).parquet(self.path)
+        (
+            batch.withColumn(YM, _year_month(_day(self.source)))
+            .withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(YM, BATCH)
+            .parquet(self.path)
+        )
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self._marker(batch_id))
         p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
 
     def rows_in(self, months: list[int]) -> DataFrame:
         """Arrived rows of the given year-months (partition pruned), with the source schema."""
-        schema = T.StructType([*SOURCE_SCHEMAS[self.source].fields, T.StructField(YM, T.IntegerType())])
+        schema = T.StructType(
+            [*SOURCE_SCHEMAS[self.source].fields, T.StructField(YM, T.IntegerType()), T.StructField(BATCH, T.LongType())]
+        )
         df = self.spark.read.schema(schema).parquet(self.path)
-        return df.where(F.col(YM).isin(months)).drop(YM)
+        return df.where(F.col(YM).isin(months)).drop(YM, BATCH)
 
 
 @dataclass

@@ -126,3 +126,16 @@ def test_window_limits_the_reported_periods(spark, dims):
     refresh.process(spark.createDataFrame(AGENCY, SOURCE_SCHEMAS["dsragencysecstaff"]), 0)
     assert {(r.year, r.month) for r in table.read().select("year", "month").collect()} == {(2024, 1)}
     assert table.read().where(F.col("siid") == 12).count() == 0
+
+
+def test_a_batch_landed_again_before_its_record_is_not_stored_twice(spark, monkeypatch):
+    """A failure between storing a batch and recording it replays the batch over its own partitions."""
+    store = ArrivalStore(spark, work_path(spark, "arrived"), "dsragencysecstaff")
+    rows = spark.createDataFrame(AGENCY[0:3], SOURCE_SCHEMAS["dsragencysecstaff"])
+    monkeypatch.setattr(ArrivalStore, "landed", lambda self, batch_id: False)
+    store.land(rows, 0)
+    store.land(rows, 0)
+    store.land(spark.createDataFrame(AGENCY[4:5], SOURCE_SCHEMAS["dsragencysecstaff"]), 1)
+    got = sorted(r.dsrid for r in store.rows_in([202401, 202402]).collect())
+    assert got == [1, 2, 3, 5]
+    assert store.rows_in([202402]).count() == 1
