@@ -339,6 +339,11 @@ def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.source_quality(sources)
 
 
+def entry_lag_report(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    """Per report fact table, rows by days between report day and entry, and the largest lag."""
+    return quality.entry_lag(Sources.parquet(spark, source_dir), window)
+
+
 # -- scheduled batches ----------------------------------------------------------------
 
 DAILY_REPORTS = (

@@ -20,8 +20,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.config import DEFAULT_CONFIG, ReportConfig
-from sitepulse.schemas import FACTS
+from sitepulse.config import DEFAULT_CONFIG, DateRange, ReportConfig
+from sitepulse.operators.dedup import drop_copies
+from sitepulse.schemas import FACTS, SOURCE_SCHEMAS
 from sitepulse.sources.tables import Sources
 
 QUALITY_COLUMNS = ("table_name", "rows", "copies", "unknown_site", "inactive_site", "null_category")
@@ -87,3 +88,44 @@ def source_quality(sources: Sources, cfg: ReportConfig = DEFAULT_CONFIG) -> Data
     active = cfg.categories.active_status
     parts = [_table_quality(name, sources.table(name), sites, active) for name in FACTS]
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+LAG_COLUMNS = (
+    "table_name", "rows", "before_day", "same_day", "next_day", "within_week", "within_month", "later",
+    "max_lag_days",
+)
+
+
+def _table_lag(name: str, fact: DataFrame) -> DataFrame:
+    id_col, day_col, _ = FACTS[name]
+    f = drop_copies(fact.select(id_col, day_col, "createdon"), id_col)
+    lag = F.datediff(F.to_date("createdon"), F.col(day_col))
+
+    def n(cond):
+        return F.count_if(cond).cast("bigint")
+
+    return f.agg(
+        F.count(F.lit(1)).alias("rows"),
+        n(lag < 0).alias("before_day"),
+        n(lag == 0).alias("same_day"),
+        n(lag == 1).alias("next_day"),
+        n(lag.between(2, 7)).alias("within_week"),
+        n(lag.between(8, 31)).alias("within_month"),
+        n(lag > 31).alias("later"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+    ).select(F.lit(name).alias("table_name"), *LAG_COLUMNS[1:])
+
+
+def entry_lag(sources: Sources, window: DateRange) -> DataFrame:
+    """How long after its report day each report row was entered, per fact table with an entry time.
+
+    Rows are counted once per entry id, for report days in ``window``, in lag
+    buckets of whole days from the report day to the day of ``createdon``:
+    before the day, the same day, the next day, 2-7 days, 8-31 days, later;
+    plus the largest lag.  The buckets say how far back a scheduled
+    restatement must reach to absorb late rows.  Each table is one global
+    aggregate after copy removal on the entry id (an even shuffle).
+    """
+    names = [n for n in FACTS if "createdon" in SOURCE_SCHEMAS[n].fieldNames()]
+    parts = [_table_lag(n, sources.fact(n, window)) for n in names]
+    return reduce(lambda a, b: a.unionByName(b), parts)
