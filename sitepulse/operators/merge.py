@@ -16,7 +16,10 @@ The merged rows are staged once as Parquet in the shared checkpoint folder
 before the overwrite, which both fixes the row numbering and cuts the lineage
 to the files being replaced; the staged folders are removed after the write.
 When the touched partitions hold no rows yet (a new table, a new month) the
-join is skipped and every row is an insert.  Assume one writer per table.
+join is skipped and every row is an insert.  The highest id handed out is
+kept in a small ledger inside the table folder, written before the rows, so a
+merge reads one value instead of the whole ``rowid`` column (tables without
+one are scanned).  Assume one writer per table.
 """
 
 from __future__ import annotations
@@ -35,6 +38,9 @@ from sitepulse.schemas import LABEL_COLUMNS
 from sitepulse.session import Scratch, checkpoint_dir
 
 ROWID = "rowid"
+# Hidden folder inside a table (readers skip names starting with "_") that
+# holds the highest id handed out, so a merge need not scan the whole table.
+ID_LEDGER = "_rowid_ledger"
 # Dashboard rows are narrow (about 200 bytes); a quarter million make a
 # partition of about 50 MB, small enough that the numbering sort and the
 # Parquet files it writes spread over many tasks once merges grow.
@@ -206,12 +212,36 @@ class DashboardTable:
         df = self._scan()
         return df if df is not None else self.spark.createDataFrame([], self.spec.schema)
 
+    @property
+    def ledger_path(self) -> str:
+        return f"{self.path.rstrip('/')}/{ID_LEDGER}"
+
     def max_rowid(self) -> int:
+        """The highest id handed out: the id ledger when there is one, else the stored maximum.
+
+        The ledger is rewritten before every table write, so it is never below
+        the stored maximum; a table write that fails after it leaves a gap in
+        the ids, never a repeated id.  Without a ledger (a table written
+        before it existed, or one lost while being rewritten) the ``rowid``
+        column is scanned.
+        """
+        if path_exists(self.spark, self.ledger_path):
+            try:
+                row = self.spark.read.schema("max_rowid bigint").parquet(self.ledger_path).agg(F.max("max_rowid")).first()
+            except AnalysisException:
+                row = None
+            if row is not None and row[0] is not None:
+                return int(row[0])
         df = self._scan()
         if df is None:
             return 0
         return int(df.agg(F.coalesce(F.max(ROWID), F.lit(0))).first()[0])
 
+    def _reserve(self, upto: int) -> None:
+        """Record ``upto`` as the highest id handed out, before the rows that use it are written."""
+        ledger = self.spark.createDataFrame([(int(upto),)], "max_rowid bigint").coalesce(1)
+        ledger.write.mode("overwrite").parquet(self.ledger_path)
+
     def _write(self, df: DataFrame, mode: str) -> None:
         (
             df.select(*self.spec.columns)
@@ -247,17 +277,11 @@ class DashboardTable:
             return MergeResult(0, 0)
         touched = _partition_filter(partitions, pcols)
         scan = self._scan()
-        old, base = None, 0
-        if scan is not None:
-            # One pass over the table's rowid column: its maximum, and whether
-            # the touched partitions hold rows (partition columns only, so the
-            # count needs no data pages).
-            first = scan.agg(
-                F.coalesce(F.max(ROWID), F.lit(0)).alias("base"), F.count_if(touched).alias("old")
-            ).first()
-            base = int(first["base"])
-            if first["old"]:
-                old = scan.where(touched)
+        base = self.max_rowid()
+        old = None
+        # Whether the touched partitions hold rows: a pruned probe for one row.
+        if scan is not None and scan.where(touched).select(ROWID).limit(1).count():
+            old = scan.where(touched)
 
         codes = [reduce(lambda a, b: a * 100 + b, [int(v) for v in p]) for p in partitions]
         message = f"{spec.name}: row outside the touched partitions".replace("'", "")
@@ -290,6 +314,7 @@ class DashboardTable:
             if result.inserted or result.updated:
                 n = partitions_for(self.spark, result.inserted)
                 numbered = number_rows(merged, spec.order, base, "_insert", partitions=n, scratch=scratch)
+                self._reserve(base + result.inserted)
                 self._write(numbered, "overwrite")
         return result
 
@@ -321,6 +346,8 @@ class DashboardTable:
             count = rows.count()
             if count:
                 n = partitions_for(self.spark, count)
-                numbered = number_rows(rows, self.spec.order, self.max_rowid(), "_insert", partitions=n, scratch=scratch)
+                base = self.max_rowid()
+                numbered = number_rows(rows, self.spec.order, base, "_insert", partitions=n, scratch=scratch)
+                self._reserve(base + count)
                 self._write(numbered, "append")
         return count

@@ -118,3 +118,26 @@ def test_number_rows_matches_a_plain_count_across_many_partitions(spark):
     flagged = sorted((r.k, r.tie, r.rowid) for r in got if r.flag)
     assert [x[2] for x in flagged] == list(range(101, 101 + len(flagged)))
     assert all(r.rowid is None for r in got if not r.flag)
+
+
+def test_ids_continue_from_the_ledger_and_survive_a_lost_ledger(spark):
+    t = table(spark)
+    t.upsert(rows(spark, [(1, "a", "2024-01-05", 5), (2, "b", "2024-01-05", 6)]))
+    assert t.max_rowid() == 2
+    # A table write that failed after its ids were recorded: the next ids skip them.
+    t._reserve(10)
+    t.upsert(rows(spark, [(3, "c", "2024-02-01", 1)]))
+    assert {r.siid: r.rowid for r in t.read().collect()} == {1: 1, 2: 2, 3: 11}
+    # Without a ledger the stored maximum is scanned.
+    bare = DashboardTable(spark, work_path(spark, "merge-test"), SPEC)
+    t.read().write.partitionBy("year", "month").parquet(bare.path)
+    assert bare.max_rowid() == 11
+    bare.upsert(rows(spark, [(4, "d", "2024-02-02", 1)]))
+    assert {r.siid: r.rowid for r in bare.read().collect()}[4] == 12
+
+
+def test_append_records_its_ids(spark):
+    t = table(spark)
+    t.append(rows(spark, [(2, "b", "2024-03-02", 5), (1, "a", "2024-03-02", 7)]))
+    assert t.max_rowid() == 2
+    assert [r.rowid for r in t.read().orderBy("rowid").collect()] == [1, 2]
