@@ -38,7 +38,7 @@ from sitepulse.schemas import LABEL_COLUMNS
 from sitepulse.session import Scratch, checkpoint_dir
 
 ROWID = "rowid"
-# Hidden folder inside a table (readers skip names starting with "_") that
+# Hidden file inside a table (readers skip names starting with "_") that
 # holds the highest id handed out, so a merge need not scan the whole table.
 ID_LEDGER = "_rowid_ledger"
 # Dashboard rows are narrow (about 200 bytes); a quarter million make a
@@ -183,11 +183,39 @@ def _partition_filter(parts: Iterable[tuple], names: Sequence[str]) -> Column:
     return _partition_code(names).isin(codes) if codes else F.lit(False)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-supported file system."""
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-supported file system."""
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p)
+
+
+def read_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a small text file, or None when there is none."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        jio = spark.sparkContext._jvm.java.io
+        return jio.BufferedReader(jio.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Write a one-line text file, replacing it."""
+    fs, p = _fs_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray((line + "\n").encode("utf-8")))
+    finally:
+        out.close()
 
 
 class DashboardTable:
@@ -225,13 +253,9 @@ class DashboardTable:
         before it existed, or one lost while being rewritten) the ``rowid``
         column is scanned.
         """
-        if path_exists(self.spark, self.ledger_path):
-            try:
-                row = self.spark.read.schema("max_rowid bigint").parquet(self.ledger_path).agg(F.max("max_rowid")).first()
-            except AnalysisException:
-                row = None
-            if row is not None and row[0] is not None:
-                return int(row[0])
+        line = read_line(self.spark, self.ledger_path)
+        if line and line.strip().isdigit():
+            return int(line.strip())
         df = self._scan()
         if df is None:
             return 0
@@ -239,8 +263,11 @@ class DashboardTable:
 
     def _reserve(self, upto: int) -> None:
         """Record ``upto`` as the highest id handed out, before the rows that use it are written."""
-        ledger = self.spark.createDataFrame([(int(upto),)], "max_rowid bigint").coalesce(1)
-        ledger.write.mode("overwrite").parquet(self.ledger_path)
+        write_line(self.spark, self.ledger_path, str(int(upto)))
+
+    def _partition_path(self, values: tuple) -> str:
+        parts = "/".join(f"{n}={int(v)}" for n, v in zip(self.spec.partition_by, values))
+        return f"{self.path.rstrip('/')}/{parts}"
 
     def _write(self, df: DataFrame, mode: str) -> None:
         (
@@ -279,8 +306,9 @@ class DashboardTable:
         scan = self._scan()
         base = self.max_rowid()
         old = None
-        # Whether the touched partitions hold rows: a pruned probe for one row.
-        if scan is not None and scan.where(touched).select(ROWID).limit(1).count():
+        # Whether the touched partitions may hold rows: their folders exist
+        # (a file-system check; an empty folder only costs an empty join).
+        if scan is not None and any(path_exists(self.spark, self._partition_path(p)) for p in partitions):
             old = scan.where(touched)
 
         codes = [reduce(lambda a, b: a * 100 + b, [int(v) for v in p]) for p in partitions]

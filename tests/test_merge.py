@@ -141,3 +141,12 @@ def test_append_records_its_ids(spark):
     t.append(rows(spark, [(2, "b", "2024-03-02", 5), (1, "a", "2024-03-02", 7)]))
     assert t.max_rowid() == 2
     assert [r.rowid for r in t.read().orderBy("rowid").collect()] == [1, 2]
+
+
+def test_a_first_load_that_failed_after_recording_its_ids(spark):
+    t = table(spark)
+    t._reserve(3)  # the ids were recorded, then the table write failed
+    assert t.read().count() == 0
+    res = t.upsert(rows(spark, [(1, "a", "2024-01-05", 5)]))
+    assert (res.inserted, res.updated) == (1, 0)
+    assert [r.rowid for r in t.read().collect()] == [4]
