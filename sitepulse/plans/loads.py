@@ -18,7 +18,7 @@ from sitepulse.config import DEFAULT_CONFIG, DateRange, ReportConfig
 from sitepulse.operators.merge import DashboardTable, MergeResult
 from sitepulse.operators.org import site_org
 from sitepulse.plans.report import Report
-from sitepulse.session import checkpoint_dir
+from sitepulse.session import Scratch, checkpoint_dir
 from sitepulse.sources.tables import Sources
 
 
@@ -40,15 +40,26 @@ def backfill_by_month(
     window: DateRange,
     table: DashboardTable,
     cfg: ReportConfig = DEFAULT_CONFIG,
+    parallel: int = 4,
 ) -> list[MergeResult]:
-    """One run per calendar month of ``window``, in date order.
+    """One run per calendar month of ``window``, merged in date order.
 
-    Each month run writes only its own year-month partition and can be
+    Each month's merge writes only its own year-month partition and can be
     restarted on its own; the table ends as one run over the whole range would
     leave it, row ids included, because inserts are numbered in table order
-    and every month's rows come after the earlier months'.
+    and every month's rows come after the earlier months'.  The months' rows
+    do not depend on each other, so up to ``parallel`` of them are computed
+    and staged at once from driver threads while the merges run strictly in
+    order; the staged rows are removed when the backfill ends.
     """
-    return run_ranges(report, sources, window.months(), table, cfg)
+    months = window.months()
+    if parallel <= 1 or len(months) < 2:
+        return run_ranges(report, sources, months, table, cfg)
+    checkpoint_dir(sources.spark)
+    site_org(sources, cfg)
+    with Scratch(sources.spark, f"{report.name}-backfill") as scratch, ThreadPoolExecutor(max_workers=parallel) as pool:
+        staged = [pool.submit(lambda w: scratch.stage(report.rows(sources, w, cfg), w.start.strftime("%Y%m")), m) for m in months]
+        return [table.upsert(f.result(), partitions=report.partitions(m), dedupe=False) for m, f in zip(months, staged)]
 
 
 def month_to_date_runs(month: DateRange, through: dt.date | None = None) -> list[DateRange]:

@@ -4,8 +4,9 @@ import pytest
 
 from sitepulse.config import SITE_ZONE, DateRange, month_range, month_to_date_range, yesterday_range
 from sitepulse.operators.merge import DashboardTable
-from sitepulse.plans import jobs, scorecards
-from sitepulse.plans.jobs import run_into_new_table
+from sitepulse.plans import daily, jobs, loads, scorecards
+from sitepulse.plans.jobs import new_table, run_into_new_table
+from sitepulse.sources.tables import Sources
 from tests.oracle import rows_of
 
 
@@ -56,3 +57,15 @@ def test_batch_tables_equal_single_runs(spark, sf, job, reports, window):
 def test_month_to_date_window_of_the_monthly_batch():
     assert month_to_date_range(jobs.MONTHLY_BATCH_RUN, SITE_ZONE) == DateRange("2024-03-01", "2024-03-16")
     assert month_range(2024, 2).days == 29
+
+
+def test_concurrent_backfill_equals_month_runs_in_order(spark, sf):
+    window = DateRange("2024-01-01", "2024-03-31")
+    sources = Sources.parquet(spark, sf)
+    tables = []
+    for parallel in (1, 4):
+        table = new_table(spark, daily.DAILY_DEVICES)
+        results = loads.backfill_by_month(daily.DAILY_DEVICES, sources, window, table, parallel=parallel)
+        assert len(results) == 3 and all(r.updated == 0 for r in results)
+        tables.append(rows_of(table.read().toPandas()))
+    assert tables[0] == tables[1]
