@@ -265,9 +265,12 @@ class DashboardTable:
         """Record ``upto`` as the highest id handed out, before the rows that use it are written."""
         write_line(self.spark, self.ledger_path, str(int(upto)))
 
-    def _partition_path(self, values: tuple) -> str:
+    def _may_hold_rows(self, values: tuple) -> bool:
+        """Whether a partition's folder exists; a NULL value is assumed present (the join decides)."""
+        if any(v is None for v in values):
+            return True
         parts = "/".join(f"{n}={int(v)}" for n, v in zip(self.spec.partition_by, values))
-        return f"{self.path.rstrip('/')}/{parts}"
+        return path_exists(self.spark, f"{self.path.rstrip('/')}/{parts}")
 
     def _write(self, df: DataFrame, mode: str) -> None:
         (
@@ -308,7 +311,7 @@ class DashboardTable:
         old = None
         # Whether the touched partitions may hold rows: their folders exist
         # (a file-system check; an empty folder only costs an empty join).
-        if scan is not None and any(path_exists(self.spark, self._partition_path(p)) for p in partitions):
+        if scan is not None and any(self._may_hold_rows(p) for p in partitions):
             old = scan.where(touched)
 
         codes = [reduce(lambda a, b: a * 100 + b, [int(v) for v in p]) for p in partitions]
