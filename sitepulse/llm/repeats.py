@@ -4,13 +4,13 @@ A window is a fixed number of consecutive words.  Every word is removed that lie
 whose words also begin anywhere else, in the same document or another.
 
 Most windows occur once, and a count-min sketch finds most of them cheaply.  Each window is
-represented by its anchor, the one of its eight-word runs with the smallest hash; equal windows
-have equal anchors, and about one word in fourteen begins one.  Each task counts its anchors in
+represented by its anchor, the one of its 16-word runs with the smallest hash; equal windows
+have equal anchors, and about one word in ten begins one.  Each task counts its anchors in
 a sketch, the sketches are added up slice by slice, and one bit per cell tells whether it
 counted two or more.  Cells only overestimate, so no repeated window is lost.  A second pass
 groups exactly, by 96-bit hashes, the windows whose anchor's cell is set.
 
-The sketch has about eight cells per anchor and 2**30 at most, so the bits that are broadcast
+The sketch has about ten cells per anchor or more and 2**30 at most, so the bits that are broadcast
 never exceed 128 MB; on larger inputs more windows pass to the exact grouping and the result is
 the same.
 
@@ -33,10 +33,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from sitepulse.llm.chunks import by_size
-from sitepulse.llm.groups import staged
 from sitepulse.llm.words import whole
 
-ANCHOR = 8
+ANCHOR = 16
 #: Two odd factors of rolling hashes.
 FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD95)
 PLACE = np.uint64((1 << 24) - 1)
@@ -147,12 +146,13 @@ def candidates(texts: DataFrame, size: int, bits: int) -> DataFrame:
 
 def remove(docs: DataFrame, size: int = 35, text: str = "text") -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed``, and ``kept_text``: the words left, with single spaces."""
-    if size < 2 * ANCHOR:
-        raise ValueError(f"windows need at least {2 * ANCHOR} words")
+    if size < ANCHOR:
+        raise ValueError(f"windows need at least {ANCHOR} words")
     texts = docs.select(whole(text).alias("text")).withColumn("id", F.xxhash64("text"))
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    bits = min(30, max(16, math.ceil(math.log2(chars / 10 + 1))))
-    found = staged(candidates(texts, size, bits), "windows")
+    bits = min(30, max(16, math.ceil(math.log2(chars / 6 + 1))))
+    # Found twice, to count and to select, since hashes take far more room than time.
+    found = candidates(texts, size, bits)
     twice = found.groupBy("h", "g").agg(F.count("*").alias("n")).where("n > 1").select("h", "g")
     starts = found.join(twice, ["h", "g"], "left_semi").groupBy("id").agg(F.collect_set("start").alias("__starts"))
 
