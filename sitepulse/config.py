@@ -168,8 +168,4 @@ class ReportConfig:
     # names and codes, that is broadcast to label aggregated rows.
     broadcast_max_label_bytes: int = 64 * 1024 * 1024
 
-    def with_categories(self, **kw) -> ReportConfig:
-        return replace(self, categories=replace(self.categories, **kw))
-
-
 DEFAULT_CONFIG = ReportConfig()

@@ -1,37 +1 @@
 """Column expressions used by the reports; all are built-in Spark expressions."""
-
-from sitepulse.functions.calendar import (
-    daily_calendar,
-    days_in,
-    fiscal_quarter,
-    fiscal_quarter_label,
-    fiscal_year,
-    iso_day,
-    month_name,
-    monthly_calendar,
-    period_label,
-    to_day,
-)
-from sitepulse.functions.numeric import int_div, null_if_zero, percent, zero_if_null
-from sitepulse.functions.text import clean_int, is_null_marker, pair_sum_lenient, pair_sum_strict
-
-__all__ = [
-    "clean_int",
-    "daily_calendar",
-    "days_in",
-    "fiscal_quarter",
-    "fiscal_quarter_label",
-    "fiscal_year",
-    "int_div",
-    "is_null_marker",
-    "iso_day",
-    "month_name",
-    "monthly_calendar",
-    "null_if_zero",
-    "pair_sum_lenient",
-    "pair_sum_strict",
-    "percent",
-    "period_label",
-    "to_day",
-    "zero_if_null",
-]

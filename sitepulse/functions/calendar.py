@@ -43,20 +43,6 @@ def fiscal_year(d: str | Column) -> Column:
     return F.year(F.add_months(_col(d), -FISCAL_START_SHIFT_MONTHS))
 
 
-def to_day(c: str | Column) -> Column:
-    """Day of a time stamp or of ISO text."""
-    return F.to_date(_col(c))
-
-
-def iso_day(d: str | Column) -> Column:
-    return F.date_format(_col(d), "yyyy-MM-dd")
-
-
-def days_in(start: dt.date, end: dt.date) -> int:
-    """Inclusive number of days between two bounds."""
-    return (end - start).days + 1
-
-
 def daily_calendar(d: str | Column) -> list[Column]:
     """``month, quarter`` (calendar), ``monthname, year`` of a report day."""
     c = _col(d)

@@ -11,10 +11,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def zero_if_null(c: str | Column) -> Column:
-    return F.coalesce(_col(c), F.lit(0))
-
-
 def null_if_zero(c: str | Column) -> Column:
     return F.nullif(_col(c), F.lit(0))
 

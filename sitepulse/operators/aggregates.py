@@ -30,20 +30,6 @@ def sum_measures(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str
     return df.groupBy(*keys).agg(*[total(src).alias(out) for out, src in measures.items()])
 
 
-def count_by_condition(df: DataFrame, keys: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
-    """One count column per condition (a pivot of codes to counts)."""
-    return df.groupBy(*keys).agg(*[F.count_if(c).cast("bigint").alias(n) for n, c in conditions.items()])
-
-
-def count_present(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.col(col)).alias(out))
-
-
-def count_unique(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
-    """Exact distinct count, ignoring NULL."""
-    return df.groupBy(*keys).agg(F.count_distinct(F.col(col)).alias(out))
-
-
 def mean_per_reporting_day(
     df: DataFrame, keys: Sequence[str], day_col: str, measures: Mapping[str, str | Column]
 ) -> DataFrame:
@@ -64,33 +50,6 @@ def mean_per_row(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str
     return df.groupBy(*keys).agg(*[int_div(total(src), F.count(F.lit(1))).alias(out) for out, src in measures.items()])
 
 
-def mean_per_calendar_day(
-    df: DataFrame, keys: Sequence[str], days: int, measures: Mapping[str, str | Column]
-) -> DataFrame:
-    """Sum over the group divided by the number of days in the range, truncated."""
-    if days <= 0:
-        raise ValueError("a period needs at least one day")
-    return df.groupBy(*keys).agg(*[int_div(total(src), F.lit(days)).alias(out) for out, src in measures.items()])
-
-
-def sum_by_class(
-    df: DataFrame,
-    keys: Sequence[str],
-    classes: Mapping[str, Column],
-    measures: Mapping[str, str],
-) -> DataFrame:
-    """Sums per class in one pass: ``{prefix}{suffix}`` = sum of ``src`` over rows of the class.
-
-    ``classes`` maps an output prefix to a row predicate, ``measures`` an
-    output suffix to a source column.  One scan serves every class.
-    """
-    aggs = []
-    for prefix, cond in classes.items():
-        for suffix, src in measures.items():
-            aggs.append(total(F.when(cond, F.col(src))).alias(f"{prefix}{suffix}"))
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def mean_across_sites(df: DataFrame, keys: Sequence[str], col: str, out: str, count_out: str) -> DataFrame:
     """Unweighted floating-point mean of per-site figures, and how many sites have one."""
     return df.groupBy(*keys).agg(

@@ -15,6 +15,7 @@ Nothing is ever deleted, and a rerun with the same rows changes nothing.
 The merged rows are staged once as Parquet in the shared checkpoint folder
 before the overwrite, which both fixes the row numbering and cuts the lineage
 to the files being replaced; the staged folders are removed after the write.
+If the write fails midway they stay, and the next merge completes it from them.
 When the touched partitions hold no rows yet (a new table, a new month) the
 join is skipped and every row is an insert.  The highest id handed out is
 kept in a small ledger inside the table folder, written before the rows, so a
@@ -41,6 +42,8 @@ ROWID = "rowid"
 # Hidden file inside a table (readers skip names starting with "_") that
 # holds the highest id handed out, so a merge need not scan the whole table.
 ID_LEDGER = "_rowid_ledger"
+# Hidden file inside a table that names the staged rows of a write under way.
+PENDING_WRITE = "_pending_write"
 # Dashboard rows are narrow (about 200 bytes); a quarter million make a
 # partition of about 50 MB, small enough that the numbering sort and the
 # Parquet files it writes spread over many tasks once merges grow.
@@ -108,10 +111,9 @@ def _sort_keys(order: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order]
 
 
-def partitions_for(spark: SparkSession, rows: int) -> int:
-    """Range partitions for ``rows`` dashboard rows, at most the shuffle-partition setting."""
-    cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(1, min(cap, -(-rows // ROWS_PER_PARTITION)))
+def partitions_for(rows: int) -> int:
+    """Range partitions for ``rows`` dashboard rows."""
+    return max(1, -(-rows // ROWS_PER_PARTITION))
 
 
 def number_rows(
@@ -266,15 +268,16 @@ class DashboardTable:
         write_line(self.spark, self.ledger_path, str(int(upto)))
 
     def _may_hold_rows(self, values: tuple) -> bool:
-        """Whether a partition's folder exists; a NULL value is assumed present (the join decides)."""
-        if any(v is None for v in values):
-            return True
+        """Whether a partition's folder exists."""
         parts = "/".join(f"{n}={int(v)}" for n, v in zip(self.spec.partition_by, values))
         return path_exists(self.spark, f"{self.path.rstrip('/')}/{parts}")
 
-    def _write(self, df: DataFrame, mode: str) -> None:
+    def _write(self, df: DataFrame, mode: str, rows: int) -> None:
+        """Write ``rows`` rows; files follow their number and order, not the tasks that made them."""
+        n, df = partitions_for(rows), df.select(*self.spec.columns)
+        order = [F.col(c) for c in dict.fromkeys((*self.spec.partition_by, *self.spec.order))]
         (
-            df.select(*self.spec.columns)
+            (df.coalesce(1) if n == 1 else df.repartitionByRange(n, *order))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.spec.partition_by)
@@ -302,9 +305,13 @@ class DashboardTable:
             rows = last_per_key(rows, spec.key)
         if partitions is None:
             partitions = [tuple(r) for r in rows.select(*pcols).distinct().collect()]
-        partitions = sorted(set(tuple(p) for p in partitions))
+        partitions = set(tuple(p) for p in partitions)
+        if any(v is None for p in partitions for v in p):
+            raise ValueError(f"{spec.name}: rows need a {' and a '.join(pcols)}")
+        partitions = sorted(partitions)
         if not partitions:
             return MergeResult(0, 0)
+        self.finish_write()
         touched = _partition_filter(partitions, pcols)
         scan = self._scan()
         base = self.max_rowid()
@@ -343,12 +350,31 @@ class DashboardTable:
             }
             result = MergeResult(int(stats.get("insert", 0)), int(stats.get("update", 0)))
             if result.inserted or result.updated:
-                n = partitions_for(self.spark, result.inserted)
-                numbered = number_rows(merged, spec.order, base, "_insert", partitions=n, scratch=scratch)
+                numbered = number_rows(merged, spec.order, base, "_insert", partitions=partitions_for(result.inserted), scratch=scratch)
                 self._reserve(base + result.inserted)
-                self._write(numbered, "overwrite")
+                # Spark empties a partition before it moves the new files in.  Until that is done the
+                # staged rows are the only copy of the old ones, so a note says where they are.
+                numbered = scratch.stage(numbered, "numbered")
+                self._note(scratch.keep())
+                self._write(numbered, "overwrite", sum(stats.values()))
+                self._note("")
+                scratch.release()
         return result
 
+    @property
+    def _note_path(self) -> str:
+        return f"{self.path.rstrip('/')}/{PENDING_WRITE}"
+
+    def _note(self, staged: str) -> None:
+        write_line(self.spark, self._note_path, staged)
+
+    def finish_write(self) -> None:
+        """Complete a write that an earlier merge began and did not finish, from its staged rows."""
+        if staged := (read_line(self.spark, self._note_path) or "").strip():
+            rows = self.spark.read.schema(self.spec.schema).parquet(staged)
+            self._write(rows, "overwrite", rows.count())
+            self._note("")
+
     def _joined(self, rows: DataFrame, old: DataFrame, outside: str, message: str) -> DataFrame:
         """New rows full-outer-joined to the stored rows of the touched partitions."""
         spec = self.spec
@@ -376,9 +402,10 @@ class DashboardTable:
             rows = scratch.stage(rows, "appended")
             count = rows.count()
             if count:
-                n = partitions_for(self.spark, count)
+                self.finish_write()
+                n = partitions_for(count)
                 base = self.max_rowid()
                 numbered = number_rows(rows, self.spec.order, base, "_insert", partitions=n, scratch=scratch)
                 self._reserve(base + count)
-                self._write(numbered, "append")
+                self._write(numbered, "append", count)
         return count

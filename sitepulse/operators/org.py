@@ -161,16 +161,3 @@ def with_org(rows: DataFrame, org: Org) -> DataFrame:
     """Inner-join aggregated rows to the active sites; adds the organisation columns first."""
     rest = [c for c in rows.columns if c not in ORG_COLUMNS]
     return rows.select("siid", *rest).join(org.rows(), "siid", "inner").select(*ORG_COLUMNS, *rest)
-
-
-def for_all_sites(org: Org, blocks: list[DataFrame], key: str = "siid") -> DataFrame:
-    """Every active site, left-joined to per-site aggregates; sites without facts get NULLs."""
-    out = org.frame.select(*ORG_COLUMNS)
-    for b in blocks:
-        out = out.join(b, key, "left")
-    return out
-
-
-def label_if_active(fact: DataFrame, org: Org) -> DataFrame:
-    """Keep every fact row; rows of inactive or unknown sites get NULL labels."""
-    return fact.join(org.rows(), "siid", "left")

@@ -9,6 +9,9 @@ included.  Other parameters (range, run instant) are keyword arguments.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ from sitepulse.operators.merge import DashboardTable
 from sitepulse.operators.org import site_org
 from sitepulse.plans import blocks, calendar, daily, loads, monthly, quality, scorecards
 from sitepulse.plans.report import Report
-from sitepulse.session import work_path
+from sitepulse.session import Scratch, work_path
 from sitepulse.sources import jdbc
 from sitepulse.sources.tables import Sources
 
@@ -43,10 +46,11 @@ def run_into_new_table(
     report: Report,
     window: DateRange = FISCAL_YEAR_2023,
     cfg: ReportConfig = DEFAULT_CONFIG,
+    run_day: dt.date | None = None,
 ) -> DataFrame:
     """Run ``report`` over ``window`` into an empty table and return the table."""
     table = new_table(spark, report)
-    report.run(Sources.parquet(spark, source_dir), window, table, cfg)
+    report.run(Sources.parquet(spark, source_dir), window, table, cfg, run_day=run_day)
     return table.read()
 
 
@@ -322,10 +326,37 @@ def late_rows_restatement(spark: SparkSession, source_dir: str, window: DateRang
 
 
 def month_to_date_restatement(spark: SparkSession, source_dir: str, month: DateRange = MARCH_2024) -> DataFrame:
-    """Monthly agency strength rerun every day of a month over the month to date."""
+    """Monthly agency strength rerun every day of a month over the month to date.
+
+    The month's facts are read once and staged; every run computes from them.
+    """
     table = new_table(spark, monthly.MONTHLY_AGENCY)
-    runs = loads.month_to_date_runs(month)
-    loads.run_ranges(monthly.MONTHLY_AGENCY, Sources.parquet(spark, source_dir), runs, table)
+    sources = Sources.parquet(spark, source_dir)
+    with Scratch(spark, "month-to-date") as scratch:
+        facts = scratch.stage(sources.fact("dsragencysecstaff", month), "facts")
+        runs = loads.month_to_date_runs(month)
+        loads.run_ranges(monthly.MONTHLY_AGENCY, sources.replace(dsragencysecstaff=facts), runs, table, to_date=True)
+    return table.read()
+
+
+# Day of each run of the range repair, and the days it is asked for.
+REPAIR_RUNS = (
+    (dt.date(2024, 1, 10), DateRange("2023-04-01", "2024-01-10")),
+    (dt.date(2024, 3, 20), DateRange("2024-01-25", "2024-03-31")),
+)
+
+
+def monthly_range_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly device health after a first load and a later repair of some of its days.
+
+    Each run sees the rows entered by its day and restates whole months up to that day;
+    months outside the asked range stay as they are stored.
+    """
+    table = new_table(spark, monthly.MONTHLY_DEVICES)
+    sources = Sources.parquet(spark, source_dir)
+    for run_day, asked in REPAIR_RUNS:
+        known = sources.as_known_before(dt.datetime.combine(run_day + dt.timedelta(days=1), dt.time()))
+        monthly.MONTHLY_DEVICES.run(known, asked, table, run_day=run_day)
     return table.read()
 
 
@@ -385,29 +416,39 @@ def daily_batch(spark: SparkSession, source_dir: str, run_at: str = DAILY_BATCH_
 
 def monthly_batch(spark: SparkSession, source_dir: str, run_at: str = MONTHLY_BATCH_RUN) -> DataFrame:
     """The daily month-to-date load: the monthly reports and period scorecards, each into its own table."""
-    return loads.run_batch(
-        spark, MONTHLY_REPORTS, Sources.parquet(spark, source_dir), month_to_date_range(run_at, SITE_ZONE), work_path(spark, "monthly")
-    )
+    month = month_to_date_range(run_at, SITE_ZONE)
+    return loads.run_batch(spark, MONTHLY_REPORTS, Sources.parquet(spark, source_dir), month, work_path(spark, "monthly"), run_day=month.end)
 
 
 # -- publishing -------------------------------------------------------------------------
 
 
+PUBLISHED = {"dbo.DASHBOARD_DAILY_CCTV": daily.DAILY_CCTV, "dbo.DASHBOARD_MONTHLY_AGENCY": monthly.MONTHLY_AGENCY}
+
+
+def published_rows(spark: SparkSession, source_dir: str, report: Report, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    """A report's dashboard rows as they are staged for the database, one per report key."""
+    return jdbc.stage_rows(run_into_new_table(spark, source_dir, report, window), report.table.key)
+
+
 def sqlserver_dashboard_sync(
     spark: SparkSession,
     source_dir: str,
     url: str | None = None,
     properties: dict[str, str] | None = None,
-    target: str = "dbo.SITE",
+    targets: dict[str, Report] = PUBLISHED,
 ) -> DataFrame:
-    """Publish the site table to the reporting database by staging it and merging on ``siid``.
+    """Publish dashboard tables to the reporting database by staging their rows and merging on the report keys.
 
-    Returns the staged rows.  Without ``url`` the job stops after preparing
-    them (a dry run); with it, the rows are written to ``<target>_staging``
-    and merged into ``target`` in the database.
+    Returns the target table, its key and the staged rows' ``rowid``, key and month.  Without ``url``
+    the job stops after staging (a dry run); with it, the rows are written to ``<target>_staging``
+    and merged into the target.  Matched rows keep the id they have in the database.
     """
-    site = Sources.parquet(spark, source_dir).dimension("site")
-    staged = jdbc.stage_rows(site, ["siid"])
-    if url:
-        jdbc.publish(staged, url, target, ["siid"], [c for c in staged.columns if c != "siid"], properties or {})
-    return staged
+    out = []
+    for target, report in targets.items():
+        key = list(report.table.key)
+        staged = published_rows(spark, source_dir, report)
+        if url:
+            jdbc.publish(staged, url, target, key, [c for c in staged.columns if c not in (*key, "rowid")], properties or {})
+        out.append(staged.select(F.lit(target).alias("target"), "rowid", F.to_json(F.struct(*key)).alias("key"), "year", "month"))
+    return reduce(DataFrame.union, out)

@@ -29,9 +29,13 @@ def run_ranges(
     table: DashboardTable,
     cfg: ReportConfig = DEFAULT_CONFIG,
     mode: str = "upsert",
+    to_date: bool = False,
 ) -> list[MergeResult]:
-    """Run ``report`` over each range in turn, in the order given; one merge result per run."""
-    return [report.run(sources, w, table, cfg, mode) for w in windows]
+    """Run ``report`` over each range in turn, in the order given; one merge result per run.
+
+    ``to_date`` says that each run takes place on the last day of its range.
+    """
+    return [report.run(sources, w, table, cfg, mode, w.end if to_date else None) for w in windows]
 
 
 def backfill_by_month(
@@ -52,7 +56,7 @@ def backfill_by_month(
     and staged at once from driver threads while the merges run strictly in
     order; the staged rows are removed when the backfill ends.
     """
-    months = window.months()
+    months = report.covering(window).months()
     if parallel <= 1 or len(months) < 2:
         return run_ranges(report, sources, months, table, cfg)
     checkpoint_dir(sources.spark)
@@ -96,6 +100,7 @@ def run_batch(
     root: str,
     cfg: ReportConfig = DEFAULT_CONFIG,
     parallel: int = 4,
+    run_day: dt.date | None = None,
 ):
     """Run each report over ``window`` into its own table ``<root>/<report name>``.
 
@@ -115,7 +120,7 @@ def run_batch(
 
     def one(report: Report):
         path = f"{root.rstrip('/')}/{report.name}"
-        result = report.run(sources, window, report.table_at(spark, path), cfg)
+        result = report.run(sources, window, report.table_at(spark, path), cfg, run_day=run_day)
         return (report.name, path, window.start, window.end, result.inserted, result.updated)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

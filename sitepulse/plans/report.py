@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from sitepulse.config import DEFAULT_CONFIG, DateRange, ReportConfig
+from sitepulse.config import DEFAULT_CONFIG, DateRange, ReportConfig, month_range
 from sitepulse.operators.merge import ROWID, DashboardTable, MergeResult, TableSpec
 from sitepulse.schemas import ORG_TYPES
 from sitepulse.sources.tables import Sources
@@ -67,6 +68,19 @@ class Report:
     def rows(self, sources: Sources, window: DateRange, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
         return self.build(sources, window, cfg)
 
+    def covering(self, window: DateRange, run_day: dt.date | None = None) -> DateRange:
+        """The days a run asked for ``window`` must compute: whole months for monthly reports.
+
+        A month's mean needs all its days, so a range that holds part of a month is widened,
+        ending no later than the day of the run where one is given.
+        """
+        if self.grain != "month":
+            return window
+        end = month_range(window.end.year, window.end.month).end
+        if run_day is not None:
+            end = max(window.start, min(end, run_day))
+        return DateRange(window.start.replace(day=1), end)
+
     def partitions(self, window: DateRange) -> list[tuple[int, int]]:
         """The (year, month) partitions a run over ``window`` can touch."""
         if self.grain == "period":
@@ -80,12 +94,16 @@ class Report:
         target: DashboardTable,
         cfg: ReportConfig = DEFAULT_CONFIG,
         mode: str = "upsert",
+        run_day: dt.date | None = None,
     ) -> MergeResult:
         """Recompute ``window`` from the sources and merge it into ``target``.
 
+        Monthly reports recompute the whole months it touches, up to ``run_day``.
+
         Serves the daily load, month-to-date restatement and backfill alike;
         rerunning a finished window changes nothing.
         """
+        window = self.covering(window, run_day)
         rows = self.rows(sources, window, cfg)
         if mode == "append":
             return MergeResult(target.append(rows), 0)

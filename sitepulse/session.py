@@ -56,6 +56,7 @@ class Scratch:
         self.spark = spark
         self.name = name
         self._paths: list[str] = []
+        self._kept: str | None = None
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         path = work_path(self.spark, f"stage-{self.name}-{label}")
@@ -63,9 +64,19 @@ class Scratch:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def keep(self) -> str:
+        """Keep the last staged folder, also when the scratch closes, until :meth:`release`; its path."""
+        self._kept = self._paths[-1]
+        return self._kept
+
+    def release(self) -> None:
+        self._kept = None
+
     def close(self) -> None:
         while self._paths:
-            remove_path(self.spark, self._paths.pop())
+            path = self._paths.pop()
+            if path != self._kept:
+                remove_path(self.spark, path)
 
     def __enter__(self) -> Scratch:
         return self

@@ -4,7 +4,7 @@ A Structured Streaming query reads newly arrived rows of one fact table and,
 for each micro-batch (``foreachBatch``):
 
 1. lands the batch in an arrival store, a Parquet folder partitioned by the
-   year-month of the rows' report day and by batch id, and records the batch
+   year-month of the rows' report day and by batch, and records the batch
    as landed;
 2. finds the periods the batch touches -- (site, day) or (site, month) --
    late rows for old days included;
@@ -14,7 +14,10 @@ for each micro-batch (``foreachBatch``):
 4. merges the restated rows into the dashboard table, rewriting only the
    touched year-month partitions.
 
-Progress is checkpointed by the streaming query itself.  A batch replayed
+Progress is checkpointed by the streaming query itself.  Batch ids start again
+at 0 with every new checkpoint, so a batch is known by its stream and its id
+together: a second stream on the same store adds its rows, and rows that it
+reads again are copies of stored entries, which count once.  A batch replayed
 after a failure finds its landing recorded and does not land again; one that
 failed before the record was written lands again over its own (year-month,
 batch) partitions, which dynamic overwrite replaces rather than adds to.  Its
@@ -40,7 +43,9 @@ from sitepulse.schemas import FACTS, SOURCE_SCHEMAS
 from sitepulse.sources.tables import Sources
 
 YM = "_ym"  # year * 100 + month of the report day, the arrival store's partition
-BATCH = "_batch"  # micro-batch id, the arrival store's second partition level
+BATCH = "_batch"  # stream and micro-batch id, the arrival store's second partition level
+#: Where Spark keeps the id of the running stream, which lasts as long as its checkpoint.
+STREAM_ID = "sql.streaming.queryId"
 PERIOD = "_period"
 
 
@@ -70,36 +75,43 @@ class ArrivalStore:
         self.path = path.rstrip("/")
         self.source = source
 
-    def _marker(self, batch_id: int) -> str:
+    def _marker(self, name: str) -> str:
         # Names starting with "_" are skipped by Parquet readers.
-        return f"{self.path}/_landed/{batch_id}"
+        return f"{self.path}/_landed/{name}"
 
-    def landed(self, batch_id: int) -> bool:
-        return path_exists(self.spark, self._marker(batch_id))
+    def landed(self, name: str) -> bool:
+        return path_exists(self.spark, self._marker(name))
 
-    def land(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch once; a replay replaces its own partitions instead of adding rows."""
-        if self.landed(batch_id):
+    def land(self, batch: DataFrame, batch_id: int, stream: str = "direct") -> None:
+        """Store a batch of a stream once; a replay replaces its own partitions instead of adding rows."""
+        name = f"{stream}_{batch_id}"
+        if self.landed(name):
             return
         (
             batch.withColumn(YM, _year_month(_day(self.source)))
-            .withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .withColumn(BATCH, F.lit(name))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(YM, BATCH)
             .parquet(self.path)
         )
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self._marker(batch_id))
+        p = jvm.org.apache.hadoop.fs.Path(self._marker(name))
         p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
 
     def rows_in(self, months: list[int]) -> DataFrame:
-        """Arrived rows of the given year-months (partition pruned), with the source schema."""
+        """Arrived entries of the given year-months (partition pruned), with the source schema.
+
+        Events are counted as they are stored, so those that arrived twice are dropped here;
+        reports remove the copies of daily entries themselves.
+        """
         schema = T.StructType(
-            [*SOURCE_SCHEMAS[self.source].fields, T.StructField(YM, T.IntegerType()), T.StructField(BATCH, T.LongType())]
+            [*SOURCE_SCHEMAS[self.source].fields, T.StructField(YM, T.IntegerType()), T.StructField(BATCH, T.StringType())]
         )
         df = self.spark.read.schema(schema).parquet(self.path)
-        return df.where(F.col(YM).isin(months)).drop(YM, BATCH)
+        df = df.where(F.col(YM).isin(months)).drop(YM, BATCH)
+        entry_id, _, is_event = FACTS[self.source]
+        return df.dropDuplicates([entry_id]) if is_event else df
 
 
 @dataclass
@@ -130,7 +142,8 @@ class RefreshOnArrival:
             batch.unpersist()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.land(batch, batch_id)
+        stream = self.store.spark.sparkContext.getLocalProperty(STREAM_ID)
+        self.store.land(batch, batch_id, stream or "direct")
         day = _day(self.source)
         if self.window is not None:
             batch = batch.where((day >= F.lit(self.window.start)) & (day <= F.lit(self.window.end)))

@@ -4,7 +4,7 @@ import pytest
 
 from sitepulse.config import SITE_ZONE, DateRange, month_range, month_to_date_range, yesterday_range
 from sitepulse.operators.merge import DashboardTable
-from sitepulse.plans import daily, jobs, loads, scorecards
+from sitepulse.plans import daily, jobs, loads, monthly, scorecards
 from sitepulse.plans.jobs import new_table, run_into_new_table
 from sitepulse.sources.tables import Sources
 from tests.oracle import rows_of
@@ -25,13 +25,31 @@ def test_scorecard_by_month_equals_one_scorecard_per_month(spark, sf):
     assert ordered == list(range(1, len(ordered) + 1))
 
 
-def test_scorecard_by_month_counts_a_partial_month_from_its_first_day_in_range(spark, sf):
-    window = DateRange("2024-03-10", "2024-03-31")
-    got = run_into_new_table(spark, sf, scorecards.MONTHLY_SCORECARD_BY_MONTH, window)
-    alone = run_into_new_table(spark, sf, scorecards.MONTHLY_SCORECARD, window)
-    assert without_ids(got.drop("monthname", "quarter", "year", "month")) == without_ids(
-        alone.drop("monthname", "quarter", "year", "month")
-    )
+@pytest.mark.parametrize("report", [monthly.MONTHLY_AGENCY, scorecards.MONTHLY_SCORECARD_BY_MONTH], ids=lambda r: r.name)
+def test_a_rerun_over_part_of_a_month_restates_the_whole_month(spark, sf, report):
+    table, sources = new_table(spark, report), Sources.parquet(spark, sf)
+    report.run(sources, month_range(2024, 3), table)
+    before = rows_of(table.read().toPandas())
+    report.run(sources, DateRange("2024-03-25", "2024-03-31"), table)
+    report.run(sources, DateRange("2024-03-05", "2024-03-06"), table)
+    assert rows_of(table.read().toPandas()) == before
+
+
+def test_monthly_ranges_end_no_later_than_the_run_day():
+    asked, report = DateRange("2024-01-25", "2024-03-10"), monthly.MONTHLY_AGENCY
+    assert report.covering(asked) == DateRange("2024-01-01", "2024-03-31")
+    assert report.covering(asked, asked.end.replace(day=20)) == DateRange("2024-01-01", "2024-03-20")
+    assert daily.DAILY_AGENCY.covering(asked) == asked
+
+
+def test_range_repair_leaves_other_months_as_stored(spark, sf):
+    got = jobs.monthly_range_repair(spark, sf)
+    first_day, first = jobs.REPAIR_RUNS[0]
+    table = new_table(spark, monthly.MONTHLY_DEVICES)
+    known = Sources.parquet(spark, sf).as_known_before("2024-01-11T00:00:00")
+    monthly.MONTHLY_DEVICES.run(known, first, table, run_day=first_day)
+    assert without_ids(got.where("year = 2023")) == without_ids(table.read().where("year = 2023"))
+    assert got.where("year = 2024").select("month").distinct().count() == 3
 
 
 @pytest.mark.parametrize(
@@ -50,7 +68,7 @@ def test_batch_tables_equal_single_runs(spark, sf, job, reports, window):
         assert (row.range_start, row.range_end) == (window.start, window.end)
         table = DashboardTable(spark, row.table_path, report.table).read()
         assert row.inserted == table.count() and row.updated == 0
-        alone = run_into_new_table(spark, sf, report, window)
+        alone = run_into_new_table(spark, sf, report, window, run_day=window.end)
         assert rows_of(table.toPandas()) == rows_of(alone.toPandas()), report.name
 
 

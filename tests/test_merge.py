@@ -150,3 +150,45 @@ def test_a_first_load_that_failed_after_recording_its_ids(spark):
     res = t.upsert(rows(spark, [(1, "a", "2024-01-05", 5)]))
     assert (res.inserted, res.updated) == (1, 0)
     assert [r.rowid for r in t.read().collect()] == [4]
+
+
+def test_a_write_that_fails_midway_is_completed_by_the_next_merge(spark, monkeypatch):
+    t = table(spark)
+    t.upsert(rows(spark, [(1, "a", "2024-01-05", 5), (2, "b", "2024-02-05", 6)]))
+    real = DashboardTable._write
+
+    def fail(self, df, mode, count):
+        # What an interrupted overwrite leaves: the partition emptied, the new files not moved in.
+        real(self, df.where("false"), mode, count)
+        spark.createDataFrame([], SCHEMA).write.mode("overwrite").parquet(f"{self.path}/year=2024/month=1")
+        raise OSError("the store went away")
+
+    monkeypatch.setattr(DashboardTable, "_write", fail)
+    with pytest.raises(OSError):
+        t.upsert(rows(spark, [(3, "c", "2024-01-06", 7)]))
+    monkeypatch.setattr(DashboardTable, "_write", real)
+    assert t.read().where("siid = 1").count() == 0
+    t.upsert(rows(spark, [(4, "d", "2024-02-06", 8)]))
+    assert {r.siid: r.rowid for r in t.read().collect()} == {1: 1, 2: 2, 3: 3, 4: 4}
+
+
+def test_rows_without_a_year_or_month_are_refused(spark):
+    row = spark.createDataFrame([(1, "a", None, None, 2024, 5)], ROW)
+    with pytest.raises(ValueError, match="need a year and a month"):
+        table(spark).upsert(row)
+
+
+def test_files_follow_the_rows_and_not_the_tasks(spark):
+    t = table(spark)
+    year = [(s, "a", f"2024-{m:02d}-05", s) for m in range(1, 13) for s in range(20)]
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        t.upsert(rows(spark, year))
+        t.upsert(rows(spark, year))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(t.read().inputFiles()) == 12

@@ -139,3 +139,34 @@ def test_a_batch_landed_again_before_its_record_is_not_stored_twice(spark, monke
     got = sorted(r.dsrid for r in store.rows_in([202401, 202402]).collect())
     assert got == [1, 2, 3, 5]
     assert store.rows_in([202402]).count() == 1
+
+
+# Incidents made up for the test: three at one site on two days.
+INCIDENTS = [
+    (1, 10, ts("2024-01-05 09:00:00"), 1, 1),
+    (2, 10, ts("2024-01-05 11:00:00"), 2, 2),
+    (3, 10, ts("2024-01-06 11:00:00"), 2, 1),
+]
+
+
+@pytest.mark.parametrize("again", [False, True], ids=["new files", "the same files again"])
+@pytest.mark.parametrize(
+    "report, source, rows", [(daily.DAILY_AGENCY, "dsragencysecstaff", AGENCY), (daily.DAILY_INCIDENTS, "incidents", INCIDENTS)], ids=["agency", "incidents"]
+)
+def test_a_stream_with_a_new_checkpoint_loses_and_doubles_nothing(spark, dims, report, source, rows, again):
+    schema = SOURCE_SCHEMAS[source]
+    frames = dims | {source: spark.createDataFrame(rows, schema)}
+    everything = Sources(spark, lambda name: frames[name])
+    window = DateRange("2024-01-01", "2024-02-29")
+    expected = DashboardTable(spark, work_path(spark, "expected"), report.table)
+    report.run(everything, window, expected)
+
+    table = DashboardTable(spark, work_path(spark, report.name), report.table)
+    refresh = RefreshOnArrival(report, source, everything, table, ArrivalStore(spark, work_path(spark, "arrived"), source))
+    for part in (rows[:2], rows if again else rows[2:]):
+        feed = work_path(spark, "feed")
+        spark.createDataFrame(part, schema).write.parquet(feed)
+        q = start(arrivals_from_folder(spark, feed, source), refresh, work_path(spark, "progress"))
+        q.awaitTermination()
+        assert q.exception() is None
+    assert without_ids(table.read()) == without_ids(expected.read())
