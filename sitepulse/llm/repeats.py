@@ -123,12 +123,22 @@ def repeated_cells(texts: DataFrame, size: int, bits: int) -> np.ndarray:
     return out.reshape(-1)
 
 
-def candidates(texts: DataFrame, size: int, bits: int) -> DataFrame:
-    """Windows estimated to be repeated: hashes ``h`` and ``g``, the text's hash ``id``, and ``start``."""
+COUNTED, ALONE, KNOWN = "h bigint, g int, n bigint", "h bigint, g int, id bigint, start int", "id bigint, start int"
+#: Windows that a task compares among themselves before it passes them on.
+HELD = 4_000_000
+
+
+def candidates(texts: DataFrame, size: int, bits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Windows estimated to be repeated, by their hashes ``h`` and ``g``.
+
+    The first frame counts them.  The others hold their places, a text's hash ``id`` and
+    ``start``: of those that occurred once in their task, with hashes, and of those that the task
+    itself found repeated.  Each frame is found anew, since hashes take far more room than time.
+    """
     cells = texts.sparkSession.sparkContext.broadcast(repeated_cells(texts, size, bits))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = cells.value
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        known, held = cells.value, []
         for batch in batches:
             found, ids = batch.column("text").to_pylist(), batch.column("id").to_numpy()
             for part in by_size(found):
@@ -136,12 +146,35 @@ def candidates(texts: DataFrame, size: int, bits: int) -> DataFrame:
                 cell = (w.anchors >> np.uint64(64 - bits)).astype(np.int64)
                 hit = np.flatnonzero((known[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1)
                 h, g = (rolling(w.hashes, size, f)[w.starts[hit]] for f in FACTORS)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(h.view(np.int64)), pa.array((g >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(ids[part][w.text[hit]]), pa.array(w.offset[hit].astype(np.int32))],
-                    names=["h", "g", "id", "start"],
-                )
-
-    return texts.select("id", "text").mapInArrow(find, "h bigint, g int, id bigint, start int")
+                held.append((h.view(np.int64), (g >> np.uint64(32)).astype(np.uint32).view(np.int32), ids[part][w.text[hit]], w.offset[hit].astype(np.int32)))
+            if sum(len(x[0]) for x in held) >= HELD:
+                yield [np.concatenate(x) for x in zip(*held)]
+                held = []
+        if held:
+            yield [np.concatenate(x) for x in zip(*held)]
+
+    def run(columns: str) -> DataFrame:
+        names = [c.split()[0] for c in columns.split(", ")]
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for h, g, ids, starts in windows(batches):
+                order = np.lexsort((g, h))
+                h, g, ids, starts = h[order], g[order], ids[order], starts[order]
+                first = np.flatnonzero(np.concatenate([[True], (h[1:] != h[:-1]) | (g[1:] != g[:-1])])[: len(h)])
+                counts = np.diff(np.append(first, len(h)))
+                alone = np.repeat(counts, counts) == 1
+                if columns == COUNTED:
+                    out = [h[first], g[first], counts]
+                elif columns == ALONE:
+                    out = [h[alone], g[alone], ids[alone], starts[alone]]
+                else:
+                    out = [ids[~alone], starts[~alone]]
+                for i in range(0, len(out[0]), 100_000):
+                    yield pa.RecordBatch.from_arrays([pa.array(x[i : i + 100_000]) for x in out], names=names)
+
+        return texts.select("id", "text").mapInArrow(find, columns)
+
+    return run(COUNTED), run(ALONE), run(KNOWN)
 
 
 def remove(docs: DataFrame, size: int = 35, text: str = "text") -> DataFrame:
@@ -151,10 +184,10 @@ def remove(docs: DataFrame, size: int = 35, text: str = "text") -> DataFrame:
     texts = docs.select(whole(text).alias("text")).withColumn("id", F.xxhash64("text"))
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = min(30, max(16, math.ceil(math.log2(chars / 6 + 1))))
-    # Found twice, to count and to select, since hashes take far more room than time.
-    found = candidates(texts, size, bits)
-    twice = found.groupBy("h", "g").agg(F.count("*").alias("n")).where("n > 1").select("h", "g")
-    starts = found.join(twice, ["h", "g"], "left_semi").groupBy("id").agg(F.collect_set("start").alias("__starts"))
+    counted, alone, known = candidates(texts, size, bits)
+    twice = counted.groupBy("h", "g").agg(F.sum("n").alias("n")).where("n > 1").select("h", "g")
+    places = alone.join(twice, ["h", "g"], "left_semi").select("id", "start").union(known)
+    starts = places.groupBy("id").agg(F.collect_set("start").alias("__starts"))
 
     results = ["n_words", "n_removed", "kept_text"]
     kept = docs.withColumn("__text", whole(text)).drop(*results).withColumn("__id", F.xxhash64("__text"))
