@@ -29,8 +29,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 from xxhash import xxh64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from sitepulse.llm.chunks import by_size
 from sitepulse.llm.words import whole
@@ -177,6 +178,19 @@ def candidates(texts: DataFrame, size: int, bits: int) -> tuple[DataFrame, DataF
     return run(COUNTED), run(ALONE), run(KNOWN)
 
 
+def packed(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` with ``text`` compressed: whole texts take most of the room in a shuffle."""
+    schema = StructType([StructField(f.name, BinaryType() if f.name == text else f.dataType) for f in docs.schema])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = ZstdCompressor().compress
+        for batch in batches:
+            small = [compress(t.as_py().encode()) if t.is_valid else None for t in batch.column(text)]
+            yield batch.set_column(batch.schema.get_field_index(text), text, pa.array(small, pa.binary()))
+
+    return docs.mapInArrow(pack, schema)
+
+
 def remove(docs: DataFrame, size: int = 35, text: str = "text") -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed``, and ``kept_text``: the words left, with single spaces."""
     if size < ANCHOR:
@@ -187,19 +201,21 @@ def remove(docs: DataFrame, size: int = 35, text: str = "text") -> DataFrame:
     counted, alone, known = candidates(texts, size, bits)
     twice = counted.groupBy("h", "g").agg(F.sum("n").alias("n")).where("n > 1").select("h", "g")
     places = alone.join(twice, ["h", "g"], "left_semi").select("id", "start").union(known)
-    starts = places.groupBy("id").agg(F.collect_set("start").alias("__starts"))
+    starts = places.groupBy(F.col("id").alias("__id")).agg(F.collect_set("start").alias("__starts"))
 
     results = ["n_words", "n_removed", "kept_text"]
-    kept = docs.withColumn("__text", whole(text)).drop(*results).withColumn("__id", F.xxhash64("__text"))
-    joined = kept.join(starts, F.col("__id") == F.col("id") if "id" not in kept.columns else F.col("__id") == starts["id"], "left").drop(starts["id"]).drop("__id")
-    plain = [f for f in joined.schema if f.name not in ("__text", "__starts")]
+    kept = docs.drop(*(c for c in results if c != text)).withColumn("__id", F.xxhash64(whole(text)))
+    joined = packed(kept, text).join(starts, "__id", "left").drop("__id")
+    plain = [f for f in docs.schema if f.name not in results]
     schema = StructType([*plain, StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decompress = ZstdDecompressor().decompress
         for batch in batches:
             counts, removed, left = [], [], []
-            for body, begins in zip(batch.column("__text"), batch.column("__starts")):
-                words = body.as_py().encode().split()
+            bodies = [decompress(t.as_py()) if t.is_valid else None for t in batch.column(text)]
+            for body, begins in zip(bodies, batch.column("__starts")):
+                words = (body or b"").split()
                 counts.append(len(words))
                 if begins.is_valid:
                     at = begins.values.to_numpy()
@@ -207,7 +223,8 @@ def remove(docs: DataFrame, size: int = 35, text: str = "text") -> DataFrame:
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges)[:-1] == 0).tolist()]
                 removed.append(counts[-1] - len(words))
                 left.append(b" ".join(words).decode())
-            rest = batch.drop_columns(["__text", "__starts"])
-            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(left, pa.string())], names=[*rest.schema.names, *results])
+            columns = dict(zip(batch.schema.names, batch.columns)) | {text: pa.array(bodies, pa.binary()).cast(pa.string())}
+            found = [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(left, pa.string())]
+            yield pa.RecordBatch.from_arrays([*(columns[f.name] for f in plain), *found], names=[*(f.name for f in plain), *results])
 
     return joined.mapInArrow(cut, schema)
