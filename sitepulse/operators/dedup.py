@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_copies(df: DataFrame, id_col: str) -> DataFrame:
+def drop_copies(df: DataFrame, id_col: str, within: Sequence[str] = ()) -> DataFrame:
     """Keep one row per entry id.
 
     Replayed entries are exact copies that share their id, so removing whole
@@ -18,10 +18,14 @@ def drop_copies(df: DataFrame, id_col: str) -> DataFrame:
     the shuffle is hashed on the near-unique id with the rest, so it spreads
     evenly when one site holds a large share of the rows.  Apply row filters
     and column pruning first so only kept columns of kept rows are shuffled.
+
+    ``within`` names columns that later sums are grouped on.  The rows are then
+    shuffled on these alone, and the sums need no shuffle of their own.  Name
+    only columns whose groups stay small, such as a site's entries of one day.
     """
     if id_col not in df.columns:
         raise ValueError(f"copy removal needs the entry id {id_col!r} among the columns")
-    return df.dropDuplicates()
+    return (df.repartition(*within) if within else df).dropDuplicates()
 
 
 def last_per_key(df: DataFrame, key: Sequence[str], order: str | None = None) -> DataFrame:

@@ -26,6 +26,8 @@ from sitepulse.operators.org import Org, only_active
 from sitepulse.plans.daily import CLOSED, INFORMATION, OPEN, REPORTABLE
 from sitepulse.sources.tables import Sources
 
+#: What day blocks are grouped on; their rows are shuffled on it once.
+SITE_DAY = ("siid", "dsrdate")
 HIGHLIGHT_COUNTERS = (
     "cctv", "acs", "toolboxsecurity", "toolboxsafety", "trainingonroll", "trainingoffroll",
     "securitymockdrills", "surpriseround",
@@ -65,7 +67,7 @@ def day_highlights(sources: Sources, window: DateRange, org: Org | None = None)
 
 def day_staff(sources: Sources, window: DateRange, org: Org | None = None) -> DataFrame:
     f = _fact(sources, "dsrsecstaffonroll", window, org)
-    f = drop_copies(f.select("dsrid", "siid", "dsrdate", "required", "available", "gap"), "dsrid")
+    f = drop_copies(f.select("dsrid", "siid", "dsrdate", "required", "available", "gap"), "dsrid", within=SITE_DAY)
     return f.groupBy("siid", F.col("dsrdate").alias("date")).agg(
         total("required").alias("sec_staff_req"),
         total("available").alias("sec_staff_avl"),
@@ -77,7 +79,7 @@ def day_agency(sources: Sources, window: DateRange, org: Org | None = None) -> D
     """Agency sums, distinct vendors and whole-number percent available (NULL when nothing authorised)."""
     f = _fact(sources, "dsragencysecstaff", window, org)
     f = drop_copies(
-        f.select("dsrid", "siid", "dsrdate", "dsrparamsname", "authorized", "available", "deficiency"), "dsrid"
+        f.select("dsrid", "siid", "dsrdate", "dsrparamsname", "authorized", "available", "deficiency"), "dsrid", within=SITE_DAY
     )
     agg = f.groupBy("siid", F.col("dsrdate").alias("date")).agg(
         total("authorized").alias("agency_auth"),
@@ -120,7 +122,8 @@ def _device_class_sums(f: DataFrame, keys: list, classes: list[tuple[DeviceClass
 
 def _devices(sources: Sources, window: DateRange, org: Org | None) -> DataFrame:
     f = _fact(sources, "dsrsecauto", window, org)
-    return drop_copies(f.select("dsrid", "siid", "dsrdate", "dsrparamsname", "available", "working", "notworking"), "dsrid")
+    columns = ["dsrid", "siid", "dsrdate", "dsrparamsname", "available", "working", "notworking"]
+    return drop_copies(f.select(*columns), "dsrid", within=SITE_DAY)
 
 
 def day_devices(sources: Sources, window: DateRange, cfg: ReportConfig, org: Org | None = None) -> DataFrame:

@@ -188,7 +188,7 @@ def report_status_rows(sources: Sources, window: DateRange, cfg: ReportConfig) -
     cats = cfg.categories
     org = site_org(sources, cfg)
     f = only_active(sources.fact("dsrstatus", window), org)
-    f = drop_copies(f.select("dsrstatusid", "siid", "dsrdate", "dsrstatus"), "dsrstatusid")
+    f = drop_copies(f.select("dsrstatusid", "siid", "dsrdate", "dsrstatus"), "dsrstatusid", within=("siid", "dsrdate"))
     s = F.col("dsrstatus")
     agg = f.groupBy("siid", "dsrdate").agg(
         F.count(F.lit(1)).alias("total"),

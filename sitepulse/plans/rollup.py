@@ -6,8 +6,8 @@ month, with or without category), the measures and the monthly divisor.  A
 :class:`Rollup` states those; :func:`rollup_rows` turns one into a plan:
 
     scan (range pushed down) -> exclusions, gate -> semi-join to active sites
-    (broadcast) -> drop replayed copies (shuffle on the entry id, even spread)
-    -> per-day totals (partial + final aggregate) -> [monthly mean]
+    (broadcast) -> drop replayed copies (shuffle on site and day)
+    -> per-day totals (in the same partitions) -> [monthly mean]
     -> organisation labels (broadcast) -> calendar columns
 """
 
@@ -53,7 +53,7 @@ def rollup_rows(spec: Rollup, sources: Sources, window: DateRange, cfg: ReportCo
     id_col = FACTS[spec.source][0]
     cat = [CATEGORY] if spec.by_category else []
     srcs = list(dict.fromkeys(src for _, src in spec.measures))
-    f = drop_copies(f.select(id_col, "siid", "dsrdate", *cat, *srcs), id_col)
+    f = drop_copies(f.select(id_col, "siid", "dsrdate", *cat, *srcs), id_col, within=("siid", "dsrdate"))
     measures = dict(spec.measures)
     outs = [out for out, _ in spec.measures]
     extra = [F.lit(1).cast("int").alias("sitecount")] if spec.sitecount else []

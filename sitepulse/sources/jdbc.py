@@ -8,10 +8,13 @@ inside the database.  No rows pass through the Spark driver.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitepulse.config import DateRange
+
 
 def read_table(
     spark: SparkSession,
@@ -37,6 +40,21 @@ def read_table(
     return reader.load()
 
 
+def day_conditions(column: str, window: DateRange, parts: int) -> list[str]:
+    """Conditions that cut a range of days into at most ``parts`` runs of whole days, one for each parallel query."""
+    step = -(-window.days // parts)
+    starts = [window.start + dt.timedelta(days=i) for i in range(0, window.days, step)]
+    edges = [f"'{day:%Y%m%d}'" for day in (*starts, window.end_exclusive)]
+    return [f"{column} >= {a} AND {column} < {b}" for a, b in zip(edges, edges[1:])]
+
+
+def read_days(
+    spark: SparkSession, url: str, table: str, properties: Mapping[str, str], column: str, window: DateRange, parts: int
+) -> DataFrame:
+    """The rows of a range of days, read as parallel queries over runs of days."""
+    return spark.read.jdbc(url, table, predicates=day_conditions(column, window, parts), properties=dict(properties))
+
+
 def bounds_query(table: str, column: str) -> str:
     """The subquery that finds a column's bounds for a partitioned read."""
     return f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"

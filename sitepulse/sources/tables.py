@@ -35,7 +35,8 @@ class Sources:
 
     ``known_before`` replays what was known at an entry time: fact rows whose
     ``createdon`` is not before it are left out (tables without ``createdon`` are
-    read whole).
+    read whole).  ``day_loader`` reads a fact table over a range of days, for
+    stores where that is more than a filter on the whole table.
     """
 
     def __init__(
@@ -44,9 +45,11 @@ class Sources:
         loader: Loader,
         overrides: Mapping[str, DataFrame] | None = None,
         known_before: dt.datetime | None = None,
+        day_loader: Callable[[str, DateRange], DataFrame] | None = None,
     ):
         self.spark = spark
         self._loader = loader
+        self._day_loader = day_loader
         self._overrides = dict(overrides or {})
         self.known_before = known_before
         self._cache: dict[str, object] = {}
@@ -69,19 +72,17 @@ class Sources:
         url: str,
         properties: Mapping[str, str],
         table_names: Mapping[str, str] | None = None,
-        fact_partitions: int = 0,
+        fact_partitions: int = 16,
     ) -> Sources:
         """Tables read from a reporting database over JDBC.
 
         ``table_names`` maps a source name to the database table (default: the
-        upper-case source name).  Range filters on the day column are pushed
-        into the database query by Spark's JDBC source.  With
-        ``fact_partitions`` > 1, each fact table is read as that many parallel
-        range queries on its entry id (one small query finds the id bounds),
-        so no single connection carries a whole fact table; ids are dense
-        and unique, so the ranges hold similar row counts.
+        upper-case source name).  Fact tables are read by up to
+        ``fact_partitions`` connections at once, so none carries a whole
+        table: over a range of days, each query covers a run of days; without
+        a range, a run of entry ids, whose bounds one small query finds.
         """
-        from sitepulse.sources.jdbc import id_bounds, read_table
+        from sitepulse.sources.jdbc import id_bounds, read_days, read_table
 
         names = dict(table_names or {})
 
@@ -95,13 +96,17 @@ class Sources:
                     return _conform(df, name)
             return _conform(read_table(spark, url, table, properties), name)
 
-        return cls(spark, load)
+        def load_days(name: str, window: DateRange) -> DataFrame:
+            table = names.get(name, name.upper())
+            return _conform(read_days(spark, url, table, properties, FACTS[name][1], window, max(1, fact_partitions)), name)
+
+        return cls(spark, load, day_loader=load_days)
 
     def replace(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables swapped for given DataFrames."""
         merged = dict(self._overrides)
         merged.update({k: _conform(v, k) for k, v in tables.items()})
-        out = Sources(self.spark, self._loader, merged, self.known_before)
+        out = Sources(self.spark, self._loader, merged, self.known_before, self._day_loader)
         if not set(tables) & set(DIMENSIONS):
             # Same dimensions: the validated organisation still holds.
             out._cache = self._cache
@@ -111,16 +116,16 @@ class Sources:
         """Replay the facts as they stood before an entry time (local, no zone)."""
         if isinstance(instant, str):
             instant = dt.datetime.fromisoformat(instant)
-        return Sources(self.spark, self._loader, self._overrides, instant)
+        return Sources(self.spark, self._loader, self._overrides, instant, self._day_loader)
 
     # -- access -------------------------------------------------------------
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, window: DateRange | None = None) -> DataFrame:
         if name not in SOURCE_SCHEMAS:
             raise KeyError(f"unknown source table {name!r}")
         df = self._overrides.get(name)
         if df is None:
-            df = self._loader(name)
+            df = self._day_loader(name, window) if window and self._day_loader else self._loader(name)
         if self.known_before is not None and "createdon" in df.columns:
             df = df.where(F.col("createdon") < F.lit(self.known_before.isoformat(sep=" ")).cast("timestamp_ntz"))
         return df
@@ -130,7 +135,7 @@ class Sources:
 
     def fact(self, name: str, window: DateRange | None = None) -> DataFrame:
         """A fact table, limited to ``window`` on its day (or time) column."""
-        df = self.table(name)
+        df = self.table(name, window)
         if window is None:
             return df
         _, day_col, is_time = FACTS[name]

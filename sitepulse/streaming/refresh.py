@@ -33,7 +33,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sitepulse.config import DEFAULT_CONFIG, DateRange, ReportConfig, month_range
@@ -100,16 +99,16 @@ class ArrivalStore:
         p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
 
     def rows_in(self, months: list[int]) -> DataFrame:
-        """Arrived entries of the given year-months (partition pruned), with the source schema.
+        """Arrived entries of the given year-months, with the source schema; no other month's folder is opened.
 
         Events are counted as they are stored, so those that arrived twice are dropped here;
         reports remove the copies of daily entries themselves.
         """
-        schema = T.StructType(
-            [*SOURCE_SCHEMAS[self.source].fields, T.StructField(YM, T.IntegerType()), T.StructField(BATCH, T.StringType())]
-        )
-        df = self.spark.read.schema(schema).parquet(self.path)
-        df = df.where(F.col(YM).isin(months)).drop(YM, BATCH)
+        schema = SOURCE_SCHEMAS[self.source]
+        folders = [f for f in (f"{self.path}/{YM}={m}" for m in months) if path_exists(self.spark, f)]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
         entry_id, _, is_event = FACTS[self.source]
         return df.dropDuplicates([entry_id]) if is_event else df
 
@@ -197,10 +196,10 @@ def start(
     return w.start()
 
 
-def arrivals_from_folder(spark: SparkSession, folder: str, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """New Parquet files of a fact table dropped into ``folder``, read as a stream with its declared schema."""
-    r = spark.readStream.schema(SOURCE_SCHEMAS[source])
-    if files_per_batch:
-        r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(folder)
+def arrivals_from_folder(spark: SparkSession, folder: str, source: str, files_per_batch: int = 1_000) -> DataFrame:
+    """New Parquet files of a fact table dropped into ``folder``, read as a stream with its declared schema.
+
+    A backlog is taken in several batches of ``files_per_batch`` files, so a first run stays bounded.
+    """
+    return spark.readStream.schema(SOURCE_SCHEMAS[source]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

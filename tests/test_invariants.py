@@ -65,6 +65,12 @@ def test_period_scorecards_have_one_row_per_active_site(sources, report):
     assert df.count() == active == df.select("siid").distinct().count()
 
 
+@pytest.mark.parametrize("report", [daily.DAILY_DEVICES, daily.DAILY_AGENCY_BY_VENDOR, daily.DAILY_REPORT_STATUS], ids=lambda r: r.name)
+def test_copy_removal_and_daily_sums_share_one_shuffle(sources, report):
+    plan = rows(report, sources)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 REPORTS = [
     daily.DAILY_AGENCY, daily.DAILY_DEVICES_BY_TYPE, daily.DAILY_VISITORS, daily.DAILY_REPORT_STATUS,
     daily.DAILY_INCIDENTS, daily.DAILY_CCTV, monthly.MONTHLY_AGENCY, monthly.MONTHLY_ONROLL_STAFFING,

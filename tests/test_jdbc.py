@@ -1,6 +1,9 @@
 """Statements and staged rows of the reporting-database publisher (no database is contacted)."""
 
-from sitepulse.sources.jdbc import bounds_query, merge_statement, stage_rows
+from sitepulse.config import DateRange
+from sitepulse.schemas import SOURCE_SCHEMAS
+from sitepulse.sources.jdbc import bounds_query, day_conditions, merge_statement, stage_rows
+from sitepulse.sources.tables import Sources
 
 
 def test_merge_statement_updates_matches_and_inserts_the_rest():
@@ -23,5 +26,29 @@ def test_staged_rows_have_one_row_per_key(spark):
     assert got == {None: "e", 1: "b", 2: "c"}
 
 
+def test_a_range_of_days_is_read_as_runs_of_whole_days():
+    window = DateRange("2024-02-28", "2024-03-03")
+    assert day_conditions("dsrdate", window, 2) == [
+        "dsrdate >= '20240228' AND dsrdate < '20240302'",
+        "dsrdate >= '20240302' AND dsrdate < '20240304'",
+    ]
+    assert len(day_conditions("dsrdate", window, 16)) == 5
+
+
+def test_facts_over_a_range_use_the_day_loader(spark):
+    asked = []
+
+    def days(name, window):
+        asked.append((name, window))
+        return spark.createDataFrame([], SOURCE_SCHEMAS[name])
+
+    def whole(name):
+        raise AssertionError(f"{name} was read whole")
+
+    window = DateRange("2024-03-01", "2024-03-02")
+    sources = Sources(spark, whole, day_loader=days).as_known_before("2024-04-01")
+    assert sources.fact("dsrsecauto", window).count() == 0 and asked == [("dsrsecauto", window)]
+
+
 def test_bounds_query_asks_the_database_for_one_row():
     assert bounds_query("dbo.DSRSECAUTO", "dsrid") == "(SELECT MIN(dsrid) AS lo, MAX(dsrid) AS hi FROM dbo.DSRSECAUTO) bounds"

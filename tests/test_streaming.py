@@ -139,6 +139,8 @@ def test_a_batch_landed_again_before_its_record_is_not_stored_twice(spark, monke
     got = sorted(r.dsrid for r in store.rows_in([202401, 202402]).collect())
     assert got == [1, 2, 3, 5]
     assert store.rows_in([202402]).count() == 1
+    assert all("_ym=202402" in f for f in store.rows_in([202402]).inputFiles())  # no other month is opened
+    assert store.rows_in([202312]).count() == 0
 
 
 # Incidents made up for the test: three at one site on two days.
