@@ -145,6 +145,23 @@ def site_org(sources: Sources, cfg: ReportConfig = DEFAULT_CONFIG) -> Org:
     return sources.memo(key, build)
 
 
+def sites_only(sources: Sources, cfg: ReportConfig = DEFAULT_CONFIG) -> Org:
+    """The validated active sites with their own columns; verticals and business units are not read."""
+
+    def build() -> Org:
+        site = sources.dimension("site")
+        status = cfg.categories.active_status
+        size = F.coalesce(F.octet_length("siname"), F.lit(0)) + F.coalesce(F.octet_length("sicode"), F.lit(0))
+        stats = dimension_stats(
+            {"site": (site, "siid")}, F.col("sistatus") == F.lit(status), {"site": size + F.lit(_ROW_OVERHEAD_BYTES)}
+        )["site"]
+        active = active_sites(site, status).drop("sistatus")
+        few = stats["active"] <= cfg.broadcast_max_sites
+        return Org(active, stats["active"], few, active.select("siid"), few and stats["bytes"] <= cfg.broadcast_max_label_bytes)
+
+    return sources.memo(f"sites:{cfg.categories.active_status}:{cfg.broadcast_max_sites}:{cfg.broadcast_max_label_bytes}", build)
+
+
 def only_active(fact: DataFrame, org: Org) -> DataFrame:
     """Drop fact rows of unknown or inactive sites before aggregation (broadcast semi-join).
 

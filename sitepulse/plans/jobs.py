@@ -27,8 +27,8 @@ from sitepulse.config import (
     yesterday_range,
 )
 from sitepulse.operators.merge import DashboardTable
-from sitepulse.operators.org import site_org
-from sitepulse.plans import blocks, calendar, daily, loads, monthly, quality, scorecards
+from sitepulse.operators.org import Org, site_org, sites_only
+from sitepulse.plans import analysis, blocks, calendar, daily, loads, monthly, quality, scorecards
 from sitepulse.plans.report import Report
 from sitepulse.session import Scratch, work_path
 from sitepulse.sources import jdbc
@@ -182,9 +182,8 @@ def day_all_devices(spark: SparkSession, source_dir: str, window: DateRange = FI
     return blocks.day_all_devices(Sources.parquet(spark, source_dir), window, DEFAULT_CONFIG)
 
 
-def _per_active_site(sources: Sources, block, fill: bool = True) -> DataFrame:
+def _per_active_site(org: Org, block: DataFrame, fill: bool = True) -> DataFrame:
     """A period block for every active site (zeros without facts), or only where it has a row."""
-    org = site_org(sources, DEFAULT_CONFIG)
     measures = [c for c in block.columns if c != "siid"]
     if not fill:
         return block.join(org.ids(), "siid", "left_semi").select("siid", *measures)
@@ -196,8 +195,8 @@ def _per_active_site(sources: Sources, block, fill: bool = True) -> DataFrame:
 
 def _period_block(spark: SparkSession, source_dir: str, window: DateRange, make, fill: bool = True) -> DataFrame:
     sources = Sources.parquet(spark, source_dir)
-    org = site_org(sources, DEFAULT_CONFIG)
-    return _per_active_site(sources, make(sources, blocks.Periods(window), org), fill)
+    org = sites_only(sources, DEFAULT_CONFIG)
+    return _per_active_site(org, make(sources, blocks.Periods(window), org), fill)
 
 
 def period_incidents(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
@@ -360,6 +359,29 @@ def monthly_range_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     return table.read()
 
 
+# -- analyses -----------------------------------------------------------------------
+
+
+def device_outages(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    """Spells of reporting days on which no device of a type worked at a site."""
+    return analysis.device_outages(Sources.parquet(spark, source_dir), window)
+
+
+def missing_report_days(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    """Per active site and month, days with and without a daily report."""
+    return analysis.missing_report_days(Sources.parquet(spark, source_dir), window)
+
+
+def org_monthly_summary(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    """Guards, devices and incidents per month for business units, verticals and in total."""
+    return analysis.org_monthly_summary(Sources.parquet(spark, source_dir), window)
+
+
+def vendor_fill_rate(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    """How many of the authorized guards each vendor provided per month, and its place among vendors."""
+    return analysis.vendor_fill_rate(Sources.parquet(spark, source_dir), window)
+
+
 # -- data quality -------------------------------------------------------------------
 
 

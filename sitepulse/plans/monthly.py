@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from sitepulse.config import DateRange, ReportConfig
 from sitepulse.operators.aggregates import mean_across_sites
 from sitepulse.operators.merge import TableSpec
+from sitepulse.operators.org import sites_only
 from sitepulse.plans.report import SITECOUNT, Report, longs, monthly_schema
-from sitepulse.plans.rollup import Rollup, rollup_builder, rollup_rows
+from sitepulse.plans.rollup import Rollup, rollup_builder, site_rows
 from sitepulse.sources.tables import Sources
 
 MONTH_KEY = ("siid", "year", "month")
@@ -108,7 +109,8 @@ MONTHLY_DEVICES_BY_TYPE = _monthly(
 
 def offroll_mean_across_sites(sources: Sources, window: DateRange, cfg: ReportConfig) -> DataFrame:
     """Per calendar month, the plain mean of the sites' monthly off-roll figures and the site count."""
-    monthly = rollup_rows(OFFROLL_ROLLUP, sources, window, cfg)
-    return mean_across_sites(monthly, ["year", "month"], "available", "available_mean", "sites").select(
-        F.col("year").cast("int"), F.col("month").cast("int"), "available_mean", F.col("sites").cast("bigint")
+    org = sites_only(sources, cfg)
+    monthly = site_rows(OFFROLL_ROLLUP, sources, window, cfg, org).join(org.ids(), "siid", "left_semi")
+    return mean_across_sites(monthly, ["_month"], "available", "available_mean", "sites").select(
+        F.year("_month").alias("year"), F.month("_month").alias("month"), "available_mean", F.col("sites").cast("bigint")
     )

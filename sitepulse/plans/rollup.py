@@ -23,7 +23,7 @@ from sitepulse.functions.calendar import daily_calendar, monthly_calendar
 from sitepulse.operators.aggregates import mean_per_reporting_day, mean_per_row, sum_measures
 from sitepulse.operators.dedup import drop_copies
 from sitepulse.operators.filters import exclude_categories, gate
-from sitepulse.operators.org import only_active, site_org, with_org
+from sitepulse.operators.org import Org, only_active, site_org, with_org
 from sitepulse.schemas import FACTS, ORG_COLUMNS
 from sitepulse.sources.tables import Sources
 
@@ -42,8 +42,11 @@ class Rollup:
     day_name: str = "date"
 
 
-def rollup_rows(spec: Rollup, sources: Sources, window: DateRange, cfg: ReportConfig) -> DataFrame:
-    org = site_org(sources, cfg)
+def site_rows(spec: Rollup, sources: Sources, window: DateRange, cfg: ReportConfig, org: Org) -> DataFrame:
+    """The measures per site and day (``dsrdate``) or month (``_month``), without labels.
+
+    Sites that are not active may remain when ``org`` is too large to broadcast; a join to it drops them.
+    """
     f = sources.fact(spec.source, window)
     if spec.exclude:
         f = exclude_categories(f, getattr(cfg.categories, spec.exclude), CATEGORY)
@@ -55,30 +58,28 @@ def rollup_rows(spec: Rollup, sources: Sources, window: DateRange, cfg: ReportCo
     srcs = list(dict.fromkeys(src for _, src in spec.measures))
     f = drop_copies(f.select(id_col, "siid", "dsrdate", *cat, *srcs), id_col, within=("siid", "dsrdate"))
     measures = dict(spec.measures)
-    outs = [out for out, _ in spec.measures]
-    extra = [F.lit(1).cast("int").alias("sitecount")] if spec.sitecount else []
-
     if spec.mean is None:
-        agg = sum_measures(f, ["siid", "dsrdate", *cat], measures)
-        rows = with_org(agg, org)
-        return rows.select(
-            *ORG_COLUMNS,
-            F.col("dsrdate").alias(spec.day_name),
-            *daily_calendar("dsrdate"),
-            *cat,
-            *outs,
-            *extra,
-        )
+        return sum_measures(f, ["siid", "dsrdate", *cat], measures)
     f = f.withColumn("_month", F.trunc("dsrdate", "month"))
     keys = ["siid", "_month", *cat]
     if spec.mean == "reporting_day":
-        agg = mean_per_reporting_day(f, keys, "dsrdate", measures)
-    elif spec.mean == "row":
-        agg = mean_per_row(f, keys, measures)
+        return mean_per_reporting_day(f, keys, "dsrdate", measures)
+    if spec.mean == "row":
+        return mean_per_row(f, keys, measures)
+    raise ValueError(f"unknown monthly divisor {spec.mean!r}")
+
+
+def rollup_rows(spec: Rollup, sources: Sources, window: DateRange, cfg: ReportConfig) -> DataFrame:
+    org = site_org(sources, cfg)
+    rows = with_org(site_rows(spec, sources, window, cfg, org), org)
+    cat = [CATEGORY] if spec.by_category else []
+    outs = [out for out, _ in spec.measures]
+    extra = [F.lit(1).cast("int").alias("sitecount")] if spec.sitecount else []
+    if spec.mean is None:
+        days = [F.col("dsrdate").alias(spec.day_name), *daily_calendar("dsrdate")]
     else:
-        raise ValueError(f"unknown monthly divisor {spec.mean!r}")
-    rows = with_org(agg, org)
-    return rows.select(*ORG_COLUMNS, *monthly_calendar("_month"), *cat, *outs, *extra)
+        days = monthly_calendar("_month")
+    return rows.select(*ORG_COLUMNS, *days, *cat, *outs, *extra)
 
 
 def rollup_builder(spec: Rollup):

@@ -4,7 +4,7 @@ import datetime as dt
 
 from sitepulse.config import DateRange
 from sitepulse.operators.merge import DashboardTable
-from sitepulse.plans import daily, monthly, scorecards
+from sitepulse.plans import analysis, daily, monthly, scorecards
 from sitepulse.schemas import SOURCE_SCHEMAS
 from sitepulse.session import work_path
 from sitepulse.sources.tables import Sources
@@ -38,8 +38,8 @@ ROWS = {
 }
 
 
-def sources(spark, site_name="North Gate"):
-    rows = ROWS | {"site": [(10, 1, 1, site_name, "S10", "ACTIVE")]}
+def sources(spark, site_name="North Gate", **more):
+    rows = ROWS | {"site": [(10, 1, 1, site_name, "S10", "ACTIVE")]} | more
     return Sources(spark, lambda name: spark.createDataFrame(rows.get(name, []), SOURCE_SCHEMAS[name]))
 
 
@@ -66,3 +66,19 @@ def test_only_the_daily_scorecard_takes_new_names_on_a_second_run(spark):
         assert (result.inserted, result.updated) == (0, len(ids))
         assert {r.siname for r in table.read().collect()} == {expected}
         assert {r.date: r.rowid for r in table.read().collect()} == ids
+
+
+def test_an_outage_goes_on_over_silent_days_until_a_device_works(spark):
+    # available, working, notworking; day 3 has no devices and day 4 no count, so neither ends the outage
+    figures = [(1, 4, 0, 4), (3, 0, 0, 0), (4, 4, None, None), (5, 6, 0, 6), (6, 6, 1, 5), (8, 2, 0, 2)]
+    devices = [(n, 10, 1, 1, day(n), "RADIO", *counts, ENTERED) for n, *counts in figures]
+    found = analysis.device_outages(sources(spark, dsrsecauto=devices), DateRange("2024-03-01", "2024-03-31"))
+    rows = {(r.first_day, r.last_day, r.down_days, r.devices, r.restored_on) for r in found.collect()}
+    assert rows == {(day(1), day(5), 2, 6, day(6)), (day(8), day(8), 1, 2, None)}
+
+
+def test_the_longest_gap_may_touch_the_edges_of_a_month(spark):
+    status = [(1, 10, day(11), None), (2, 10, day(11), "COMPLETED"), (3, 10, day(13), "DRAFT")]
+    found = analysis.missing_report_days(sources(spark, dsrstatus=status), DateRange("2024-02-01", "2024-03-31"))
+    rows = {r.month: (r.reported_days, r.completed_days, r.missing_days, r.longest_gap, str(r.reported_percent)) for r in found.collect()}
+    assert rows == {2: (0, 0, 29, 29, "0.00"), 3: (2, 1, 29, 18, "6.45")}
