@@ -27,7 +27,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 from xxhash import xxh64_intdigest
@@ -124,17 +124,18 @@ def repeated_cells(texts: DataFrame, size: int, bits: int) -> np.ndarray:
     return out.reshape(-1)
 
 
-COUNTED, ALONE, KNOWN = "h bigint, g int, n bigint", "h bigint, g int, id bigint, start int", "id bigint, start int"
 #: Windows that a task compares among themselves before it passes them on.
 HELD = 4_000_000
 
 
-def candidates(texts: DataFrame, size: int, bits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Windows estimated to be repeated, by their hashes ``h`` and ``g``.
+def repeated_places(texts: DataFrame, size: int, bits: int) -> DataFrame:
+    """Where repeated windows begin: a text's hash ``id`` and ``start``; a place may be listed twice.
 
-    The first frame counts them.  The others hold their places, a text's hash ``id`` and
-    ``start``: of those that occurred once in their task, with hashes, and of those that the task
-    itself found repeated.  Each frame is found anew, since hashes take far more room than time.
+    Each place estimated to be repeated is found once, with the window's hashes ``h`` and ``g``
+    and ``n``, which is 2 if its task met the window elsewhere too and else 1.  A window is repeated
+    if its rows' ``n`` exceed 1 in total, however texts are dealt to tasks.  Of the places that a
+    task itself found repeated, one has the window's hashes and tells the other tasks; the rest
+    are grouped by text, so that a very common window is no large group.
     """
     cells = texts.sparkSession.sparkContext.broadcast(repeated_cells(texts, size, bits))
 
@@ -154,28 +155,28 @@ def candidates(texts: DataFrame, size: int, bits: int) -> tuple[DataFrame, DataF
         if held:
             yield [np.concatenate(x) for x in zip(*held)]
 
-    def run(columns: str) -> DataFrame:
-        names = [c.split()[0] for c in columns.split(", ")]
-
-        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for h, g, ids, starts in windows(batches):
-                order = np.lexsort((g, h))
-                h, g, ids, starts = h[order], g[order], ids[order], starts[order]
-                first = np.flatnonzero(np.concatenate([[True], (h[1:] != h[:-1]) | (g[1:] != g[:-1])])[: len(h)])
-                counts = np.diff(np.append(first, len(h)))
-                alone = np.repeat(counts, counts) == 1
-                if columns == COUNTED:
-                    out = [h[first], g[first], counts]
-                elif columns == ALONE:
-                    out = [h[alone], g[alone], ids[alone], starts[alone]]
-                else:
-                    out = [ids[~alone], starts[~alone]]
-                for i in range(0, len(out[0]), 100_000):
-                    yield pa.RecordBatch.from_arrays([pa.array(x[i : i + 100_000]) for x in out], names=names)
-
-        return texts.select("id", "text").mapInArrow(find, columns)
-
-    return run(COUNTED), run(ALONE), run(KNOWN)
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for h, g, ids, starts in windows(batches):
+            order = np.lexsort((g, h))
+            h, g, ids, starts = h[order], g[order], ids[order], starts[order]
+            new = np.concatenate([[True], (h[1:] != h[:-1]) | (g[1:] != g[:-1])])[: len(h)]
+            first = np.flatnonzero(new)
+            n = np.minimum(np.diff(np.append(first, len(h))), 2).astype(np.int32)
+            yield from rows(h[first], g[first], n, ids[first], starts[first])
+            ids, starts = ids[~new], starts[~new]
+            order = np.lexsort((starts, ids))
+            ids, starts = ids[order], starts[order]
+            new = np.concatenate([[True], (ids[1:] != ids[:-1]) | (starts[1:] != starts[:-1])])[: len(ids)]
+            ids, starts = ids[new], starts[new]
+            yield from rows(ids ^ (starts >> 6), np.zeros(len(ids), np.int32), np.full(len(ids), 2, np.int32), ids, starts)
+
+    def rows(*columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(columns[0]), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(x[i : i + 100_000]) for x in columns], names=["h", "g", "n", "id", "start"])
+
+    found = texts.select("id", "text").mapInArrow(find, "h bigint, g int, n int, id bigint, start int")
+    total = F.sum("n").over(Window.partitionBy("h", "g"))
+    return found.withColumn("total", total).where("total > 1").select("id", "start")
 
 
 def packed(docs: DataFrame, text: str) -> DataFrame:
@@ -198,9 +199,7 @@ def remove(docs: DataFrame, size: int = 35, text: str = "text") -> DataFrame:
     texts = docs.select(whole(text).alias("text")).withColumn("id", F.xxhash64("text"))
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = min(30, max(16, math.ceil(math.log2(chars / 6 + 1))))
-    counted, alone, known = candidates(texts, size, bits)
-    twice = counted.groupBy("h", "g").agg(F.sum("n").alias("n")).where("n > 1").select("h", "g")
-    places = alone.join(twice, ["h", "g"], "left_semi").select("id", "start").union(known)
+    places = repeated_places(texts, size, bits)
     starts = places.groupBy(F.col("id").alias("__id")).agg(F.collect_set("start").alias("__starts"))
 
     results = ["n_words", "n_removed", "kept_text"]
