@@ -4,10 +4,11 @@ Four kinds are found by their format alone: email addresses, IPv4 addresses, pay
 numbers and phone numbers.  Beyond these, generous patterns propose further spans, long numbers
 and long tokens, which may overlap the others.  Boosted trees judge each proposal by its format
 and by the words before it, and a threshold calibrated on held-out proposals selects those to mask.
+Proposals that begin like an access key, or follow a word such as "password" and an equals sign
+or colon, are always masked, however rare they are.
 
-The trees learn from the corpus itself.  Proposals that overlap one of the four kinds, begin like
-an access key, or follow a word such as "password" and an equals sign or colon are examples of
-private data, others are not; the trees see only shape and context, and so also find secrets that
+The trees learn from the corpus itself.  These proposals and those that overlap one of the four
+kinds are examples of private data, others are not; the trees see only shape and context, and so also find secrets that
 lack these signs.  A bounded sample of documents is fitted on, and every text is searched.
 
 Everything is a Spark expression over one row: no shuffle, no Python.  Positions count
@@ -88,6 +89,11 @@ def with_matches(docs: DataFrame, text: str) -> DataFrame:
     ).drop("__digits")
 
 
+def plain_secret(span: Column) -> Column:
+    """Whether a proposal begins like an access key or is named as a secret by the words before it."""
+    return span["before"].rlike(NAMED) | span["text"].rlike(KNOWN)
+
+
 def features(span: Column, secret: bool) -> list[Column]:
     """Numbers that tell a proposal's format and context."""
     text, before = span["text"], span["before"]
@@ -106,7 +112,7 @@ def proposals(found: DataFrame) -> DataFrame:
     rows = found.select(base.alias("base"), F.explode(F.concat(tagged("__number", 0), tagged("__secret", 1))).alias("p"))
     span = F.col("p.span")
     overlaps = F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    label = overlaps | span["before"].rlike(NAMED) | span["text"].rlike(KNOWN)
+    label = overlaps | plain_secret(span)
     both = F.when(F.col("p.secret") == 1, F.array(*features(span, True))).otherwise(F.array(*features(span, False)))
     return rows.select(both.alias("features"), label.cast("double").alias("label"), F.pmod(F.xxhash64("p"), F.lit(4)).alias("part"))
 
@@ -154,7 +160,7 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int =
     def kept(column: str, secret: bool) -> Column:
         base = F.concat("__email", "__ip", "__card", "__phone")
         judged = F.transform(column, lambda s: F.struct(s.alias("s"), F.array(*features(s, secret)).alias("x")))
-        new = F.filter(judged, lambda j: private(j["x"]))
+        new = F.filter(judged, lambda j: plain_secret(j["s"]) | private(j["x"]))
         # A proposal that a base span covers adds nothing.
         return F.filter(F.transform(new, lambda j: j["s"]), lambda s: ~F.exists(base, lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"])))
 
