@@ -4,13 +4,16 @@ A classifier fitted on a bounded sample of labelled documents gives each documen
 of belonging to each domain: naive Bayes over hashed words, with the evidence of a fixed number
 of words, however long the text, so that mixed texts stay mixed.
 
-Each document then gets a rate of 0 or more, how often it should be used.  The rates solve a
+Each document then gets a rate, how often it should be used: 1 or more, so that none is lost, or
+0 or more if the total number of tokens is given.  The rates solve a
 least-squares problem: each domain's expected tokens, the sum of rate x tokens x chance, shall
 match its target.  Projected gradient steps run as one aggregation each; since a rate depends on
 the chances alone, documents with equal chances (to three decimals) are summed up first.
 
 A rate of 1.7 means one copy and, for a document chosen by its key's hash in seven cases of
-ten, a second.  By default the target total is the smallest that thins out no domain.
+ten, a second.  By default the target total begins as the smallest that thins out no domain and
+rises while a domain exceeds its share, to twice that at most: texts that no repetition could
+bring to the target shares are not repeated without end.
 
 Null and empty texts have no tokens and equal chances.  All columns of the input are kept, but
 columns beginning with ``mix_`` are replaced.  Repeated rows are mixed like others.
@@ -78,15 +81,23 @@ def rate(found: DataFrame, weights: list[float], total: float | None) -> Column:
 
     now = expected(F.lit(1.0))
     shares = [w / sum(weights) for w in weights]
-    total = total or max((n / s for n, s in zip(now, shares) if s), default=0.0)
+
+    def needed(tokens: list[float]) -> float:
+        """The smallest total of which no domain's tokens exceed its share."""
+        return max((n / s for n, s in zip(tokens, shares) if s), default=0.0)
+
+    least, most = F.lit(0.0 if total else 1.0), total or 2 * needed(now)
+    total = total or needed(now)
     target = [total * s for s in shares]
     scale = [max(n, 1.0) for n in now]
-    rates = F.greatest(F.lit(0.0), sum((c * (t / s) for c, t, s in zip(chance, target, scale)), F.lit(0.0)))
+    rates = F.greatest(least, sum((c * (t / s) for c, t, s in zip(chance, target, scale)), F.lit(0.0)))
     for _ in range(STEPS):
-        gaps = [(e - t) / s for e, t, s in zip(expected(rates), target, scale)]
+        reached = expected(rates)
+        total = min(max(total, needed(reached)), most)
+        gaps = [(e - total * share) / s for e, share, s in zip(reached, shares, scale)]
         if max(map(abs, gaps)) < CLOSE:
             break
-        rates = F.greatest(F.lit(0.0), rates - sum((c * g for c, g in zip(chance, gaps)), F.lit(0.0)))
+        rates = F.greatest(least, rates - sum((c * g for c, g in zip(chance, gaps)), F.lit(0.0)))
     return rates
 
 
