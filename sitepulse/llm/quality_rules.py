@@ -9,8 +9,8 @@ and one from the whole corpus.  A document's score is the mean over its n-grams
 log(trusted / corpus), so length does not matter.  It is kept if the score is no lower than
 all but a small share of the trusted documents' own scores.
 
-The trusted documents are a sample of bounded size; the corpus counts and the threshold's use
-cover every document.  Without any trusted document all scores are 0 and only the base rules
+The trusted multinomial is counted from a sample of bounded size; the corpus counts cover every
+document, and the threshold every trusted one.  Without any trusted document all scores are 0 and only the base rules
 reject.  Null texts count as empty.  All columns of the input are kept; a column named like
 one of the results is replaced.
 """
@@ -96,15 +96,16 @@ def score(hashed: Column, ratios: list[float]) -> Column:
 def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", sample: int = 10_000, buckets: int = BUCKETS) -> DataFrame:
     """``docs`` with the counts above, ``base_failed``, ``trust`` (the score) and ``kept``.
 
-    ``trusted`` holds keys of trusted documents; ``sample`` of them at most, by a hash of the
-    key, set the trusted multinomial and the threshold.
+    ``trusted`` holds keys of trusted documents.  All of them set the threshold; ``sample`` at
+    most, by a hash of the key, set the trusted multinomial.
     """
     known = trusted.select(key).where(F.col(key).isNotNull()).distinct()
     keys = known.orderBy(F.xxhash64(key), key).limit(sample)
     keys = docs.sparkSession.createDataFrame(keys.collect(), keys.schema)  # bounded by ``sample``
     ratios = log_ratios(docs, keys, key, text, buckets)
-    known = docs.join(F.broadcast(keys), key, "left_semi").select(hashes(words(whole(text))).alias("h"))
-    scores = known.where(F.size("h") >= MIN_WORDS).select(score(F.col("h"), ratios).alias("s"))
+    hashed = docs.join(known, key, "left_semi").select(hashes(words(whole(text))).alias("h"))
+    # Rounded, so that the quantile counts a bounded number of values.
+    scores = hashed.where(F.size("h") >= MIN_WORDS).select(F.round(score(F.col("h"), ratios), 4).alias("s"))
     threshold = scores.agg(F.percentile("s", F.lit(TRUSTED_BELOW)).alias("t")).first()["t"]
 
     kept = [c for c in docs.columns if c not in {*STATISTICS, "base_failed", "trust", "kept"} - {key, text}]
