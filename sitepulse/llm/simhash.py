@@ -53,15 +53,16 @@ def fingerprint(text: str, run: int) -> int:
 
 
 def fingerprints(docs: DataFrame, run: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The key and the fingerprint (bigint, the same 64 bits) of each document."""
+    """The key, a hash of the text (``body``) and the fingerprint (bigint, the same 64 bits) of each document."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.fromiter((fingerprint(t.as_py(), run) for t in batch.column(1)), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], names=["key", "fingerprint"])
+            found = np.fromiter((fingerprint(t.as_py(), run) for t in batch.column(2)), np.uint64, batch.num_rows)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found.view(np.int64))], names=["key", "body", "fingerprint"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), whole(text).alias("text")).mapInArrow(compute, f"key {kind}, fingerprint bigint")
+    texts = docs.select(F.col(key).alias("key"), F.xxhash64(whole(text)).alias("body"), whole(text).alias("text"))
+    return texts.mapInArrow(compute, f"key {kind}, body bigint, fingerprint bigint")
 
 
 def links(distinct: DataFrame) -> DataFrame:
@@ -90,18 +91,37 @@ def signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
+def rooted(first: DataFrame) -> DataFrame:
+    """``first`` (fingerprints ``f``, distinct, and a column ``first``) with ``root``, the same for all of a group."""
+    roots = connected(links(first.select("f")))
+    return first.join(roots, F.col("f") == F.col("node"), "left").select("f", "first", F.coalesce("root", "f").alias("root"))
+
+
 def groups(docs: DataFrame, run: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: its key, ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the
     smallest key of its group.  Repeated rows stay; other columns are not returned."""
     found = staged(fingerprints(docs, run, key, text), "fingerprints")
-    first = found.groupBy(F.col("fingerprint").alias("f")).agg(F.min("key").alias("first"))
-    roots = connected(links(first.select("f")))
-    rooted = first.join(roots, F.col("f") == F.col("node"), "left").select("f", "first", F.coalesce("root", "f").alias("root"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("f", "component_id")
+    tied = rooted(found.groupBy(F.col("fingerprint").alias("f")).agg(F.min("key").alias("first")))
+    named = tied.join(tied.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("f", "component_id")
     return found.join(named, F.col("fingerprint") == F.col("f")).select(F.col("key").alias(key), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def without_copies(docs: DataFrame, run: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest key."""
-    first = groups(docs, run, key, text).select(F.col("component_id").alias(key)).distinct()
-    return docs.join(first, key, "left_semi").select(*docs.columns)
+    """``docs`` with one row of each group: the one with the smallest key, or without a key if none has one.
+
+    Rows are told apart by key and text; of rows that repeat both, any one stays.
+    """
+    found = staged(fingerprints(docs, run, key, text), "fingerprints")
+    rows = found.groupBy(F.col("fingerprint").alias("f"), "key", "body").agg(F.count("*").alias("n"))
+    first = rows.groupBy("f").agg(F.min(F.struct(F.col("key").isNull().alias("keyless"), "key", "body", "n")).alias("first"))
+    chosen = staged(rooted(first).groupBy("root").agg(F.min("first").alias("first")).select("first.*"), "chosen")
+    marked = docs.withColumn("__body", F.xxhash64(whole(text)))
+
+    def those(rows: DataFrame) -> DataFrame:
+        rows = rows.select(F.col("key").alias("__k"), F.col("body").alias("__b"))
+        return marked.join(rows, F.col(key).eqNullSafe(F.col("__k")) & (F.col("__body") == F.col("__b")), "left_semi")
+
+    kept, repeated = those(chosen.where("n = 1")), chosen.where("n > 1")
+    if not repeated.isEmpty():
+        kept = kept.union(those(repeated).dropDuplicates([key, "__body"]))
+    return kept.select(*docs.columns)
