@@ -104,9 +104,10 @@ class Pieces:
     def checked(self, words: list[str]) -> list[list[int]]:
         """The ids of new words, compared with the library's where it can take the word alone."""
         found = [self.word(w) for w in words]
-        alone = [i for i, w in enumerate(words) if w[0] == " " and len(w) > 1]
-        for i, theirs in zip(alone, self.library.encode([words[i][1:] for i in alone], num_threads=1)):
-            if found[i] != theirs:
+        # The library puts a space first: the word's own, or before a line end a piece to leave out.
+        alone = [i for i, w in enumerate(words) if w != " "]
+        for i, theirs in zip(alone, self.library.encode([words[i].removeprefix(" ") for i in alone], num_threads=1)):
+            if found[i] != (theirs if words[i][0] == " " else theirs[1:]):
                 raise ValueError(f"{words[i]!r}: pieces {found[i]} differ from the library's {theirs}")
         return found
 
