@@ -12,7 +12,8 @@ Every vector is indexed.
 
 A vector takes no part if it is null, zero, of another length than most, or holds null or
 non-finite components.  A query is not its own neighbour.  Distances are Euclidean, in double
-precision; ties go to the smaller id.  Of rows with the same id the first of each block counts.
+precision; ties go to the smaller id.  Rows that repeat id and vector count once.  An id with several
+vectors is a neighbour by each of them, and each asks for neighbours of its own, under other ids.
 """
 
 from __future__ import annotations
@@ -87,19 +88,20 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, key: str = "vec_id
     def all_of(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    indexed = known.select("id", "v", dealt(blocks, 1).alias("block"), all_of(query_blocks).alias("part"))
-    asking = known.where("asks").select("id", "v", dealt(query_blocks, 2).alias("part"), all_of(blocks).alias("block"))
+    known = known.withColumn("same", F.xxhash64("v"))
+    indexed = known.select("id", "v", "same", dealt(blocks, 1).alias("block"), all_of(query_blocks).alias("part"))
+    asking = known.where("asks").select("id", "v", "same", dealt(query_blocks, 2).alias("part"), all_of(blocks).alias("block"))
 
     def search(there: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(there) and len(asked):
-            there, asked = there.drop_duplicates("id"), asked.drop_duplicates("id")
+            there, asked = there.drop_duplicates(["id", "same"]), asked.drop_duplicates(["id", "same"])
             block = Block(there["id"].to_numpy(), np.stack(there["v"]))
-            for q, v in zip(asked["id"], asked["v"]):
+            for q, v, same in zip(asked["id"], asked["v"], asked["same"]):
                 ids, scores = block.search(q, v, k)
-                found.append(pd.DataFrame({"query_id": q, "id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []})
+                found.append(pd.DataFrame({"query_id": q, "same": same, "id": ids, "score": scores}))
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "same": [], "id": [], "score": []})
 
-    each = indexed.groupBy("block", "part").cogroup(asking.groupBy("block", "part")).applyInPandas(search, "query_id bigint, id bigint, score double")
-    ranked = each.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id")))
+    each = indexed.groupBy("block", "part").cogroup(asking.groupBy("block", "part")).applyInPandas(search, "query_id bigint, same bigint, id bigint, score double")
+    ranked = each.withColumn("rank", F.row_number().over(Window.partitionBy("query_id", "same").orderBy("score", "id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")
