@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm import mixing, neighbours, pieces, private_data, quality_model, quality_rules, repeats, simhash, token_files, url_rules
+from sitepulse.llm import divergence, lexical_search, mixing, neighbours, pieces, private_data, quality_model, quality_rules, repeats, simhash, token_files, url_rules
 from sitepulse.session import work_path
 
 #: Ends each document in token files.
@@ -109,3 +109,14 @@ def remove_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's words, and what is left without passages of 35 words that occur elsewhere."""
     found = repeats.remove(table(spark, source_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def search_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by their words."""
+    found = lexical_search.search(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("key").alias("doc_id"), "score")
+
+
+def audit_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the terms each uses most above its language."""
+    return divergence.audit(table(spark, source_dir, "documents"))
