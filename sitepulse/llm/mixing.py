@@ -41,9 +41,12 @@ def buckets_of(hashed: Column) -> Column:
 
 def classifier(labelled: DataFrame, domains: list[str], key: str, text: str, domain: str, sample: int) -> list[list[float]]:
     """For each domain, the log chance of each bucket among its words."""
-    known = labelled.where(F.col(domain).isin(domains)).orderBy(F.xxhash64(key), key).limit(sample)
+    labelled = labelled.where(F.col(domain).isin(domains))
+    keys = labelled.where(F.col(key).isNotNull()).select(key).distinct().orderBy(F.xxhash64(key), key).limit(sample)
+    keys = labelled.sparkSession.createDataFrame(keys.collect(), keys.schema)  # bounded by ``sample``
     counts = (
-        known.select(F.col(domain).alias("d"), F.explode(buckets_of(hashes(words(whole(text))))).alias("b"))
+        labelled.join(F.broadcast(keys), key)
+        .select(F.col(domain).alias("d"), F.explode(buckets_of(hashes(words(whole(text))))).alias("b"))
         .groupBy("d", "b")
         .count()
         .collect()  # at most one row per domain and bucket

@@ -103,10 +103,11 @@ def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str =
     keys = known.orderBy(F.xxhash64(key), key).limit(sample)
     keys = docs.sparkSession.createDataFrame(keys.collect(), keys.schema)  # bounded by ``sample``
     ratios = log_ratios(docs, keys, key, text, buckets)
-    hashed = docs.join(known, key, "left_semi").select(hashes(words(whole(text))).alias("h"))
-    # Rounded, so that the quantile counts a bounded number of values.
-    scores = hashed.where(F.size("h") >= MIN_WORDS).select(F.round(score(F.col("h"), ratios), 4).alias("s"))
-    threshold = scores.agg(F.percentile("s", F.lit(TRUSTED_BELOW)).alias("t")).first()["t"]
+    # Scored before the join, which then moves keys and scores, not texts.  (A semi-join would be
+    # moved below the scoring.)  Rounded, so that the quantile counts a bounded number of values.
+    hashed = docs.select(key, hashes(words(whole(text))).alias("h")).where(F.size("h") >= MIN_WORDS)
+    scores = hashed.select(key, F.round(score(F.col("h"), ratios), 4).alias("s"))
+    threshold = scores.join(known, key).agg(F.percentile("s", F.lit(TRUSTED_BELOW)).alias("t")).first()["t"]
 
     kept = [c for c in docs.columns if c not in {*STATISTICS, "base_failed", "trust", "kept"} - {key, text}]
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
