@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm import divergence, lexical_search, mixing, neighbours, pieces, private_data, quality_model, quality_rules, repeats, simhash, token_files, url_rules
+from sitepulse.llm import backoff, divergence, lexical_search, mixing, neighbours, pieces, private_data, quality_model, quality_rules, repeats, simhash, token_files, url_rules
 from sitepulse.session import work_path
 
 #: Ends each document in token files.
@@ -120,3 +120,10 @@ def search_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
 def audit_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far the sources of each language are apart in their words, and the terms each uses most above its language."""
     return divergence.audit(table(spark, source_dir, "documents"))
+
+
+def score_language(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document's text is by a model of word pairs learned from four fifths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    found = backoff.score(table(spark, source_dir, "documents"), ~held_out)
+    return found.select(F.col("key").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
