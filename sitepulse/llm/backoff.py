@@ -25,23 +25,22 @@ token is unknown.  Repeated rows are scored, and learned from, like others.
 
 from __future__ import annotations
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.llm.folded import Splitter, as_bytes
+from sitepulse.llm.folded import Splitter, as_bytes, slices
 
 #: Counts up to this are discounted by Good-Turing.
 SMALL = 5
 LARGE = 0.999
 #: Bytes of text in a block.
 BLOCK = 12_000_000
-END = b""
+#: Stands for the end mark among the words' hashes.
+END = np.uint64(1)
+FOLD = Splitter(b"\t\n\r\v\f").table
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -61,24 +60,45 @@ def message(**columns: list) -> pa.Table:
 MESSAGE = "block int, part int, kind int, a binary, b binary, c binary, d binary, e binary"
 
 
+def mixed(x: np.ndarray) -> np.ndarray:
+    """A random-looking 64-bit number for each number."""
+    x = x.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+#: The numbers of each byte at the first 64 places of a word.
+BYTES = mixed(np.arange(1, 64 * 256 + 1))
+
+
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens each text has, and the 64-bit hashes of all: for a word, the sum of its bytes' numbers."""
+    joined = np.frombuffer(b" ".join([*texts, b""]).translate(FOLD), np.uint8)
+    within = joined != 32
+    edges = np.flatnonzero(np.diff(within, prepend=False))
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    firsts = np.cumsum(sizes) - sizes
+    letters = joined[within].astype(np.int64)
+    letters += 256 * (np.arange(len(letters)) - np.repeat(firsts, sizes))
+    numbers = BYTES[np.minimum(letters, len(BYTES) - 1)]
+    late = np.flatnonzero(letters >= len(BYTES))
+    numbers[late] = mixed(letters[late] + 1)
+    words = np.add.reduceat(numbers, firsts) if len(firsts) else np.zeros(0, np.uint64)
+    ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+    return np.diff(ends, prepend=0) + 1, np.insert(words, ends, END)
+
+
 class Block:
     """The documents of a block, each token and the one before it as places in ``words``, sorted hashes."""
 
     def __init__(self, docs: pa.Table):
-        split = Splitter()
-        texts = [[*split(t.as_py()), END] for t in docs["text"]]
-        self.sizes = np.array([len(t) for t in texts], np.int64)
-        distinct = list(set(chain.from_iterable(texts)))
-        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        order = np.argsort(hashed)
-        places = np.empty(len(order), np.int64)
-        places[order] = np.arange(len(order))
-        known = dict(zip(distinct, places.tolist()))
-        self.words = hashed[order]
-        self.tokens = np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), np.int64, self.sizes.sum())
+        found = [hashed_words(texts) for _, texts in slices(docs)]
+        self.sizes = np.concatenate([sizes for sizes, _ in found])
+        self.words, self.tokens = np.unique(np.concatenate([words for _, words in found]), return_inverse=True)
         # The token before a text's first is the end mark of the text before it.
         self.before = np.roll(self.tokens, 1)
-        self.doc = np.repeat(np.arange(len(texts)), self.sizes)
+        self.doc = np.repeat(np.arange(len(docs)), self.sizes)
         self.learn = docs["learn"].to_numpy(zero_copy_only=False).astype(bool)[self.doc]
 
     def dealt(self, parts: int) -> tuple[np.ndarray, np.ndarray]:

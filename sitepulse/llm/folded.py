@@ -31,7 +31,7 @@ def as_bytes(text: str) -> Column:
     return whole(text).cast("binary")
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", size: int = 4_000_000) -> Iterator[tuple[int, list[bytes]]]:
+def slices(batch: pa.RecordBatch | pa.Table, column: str = "text", size: int = 4_000_000) -> Iterator[tuple[int, list[bytes]]]:
     """The texts of a batch, about ``size`` bytes at a time (at least one text), with the first one's place."""
     first, some, total = 0, [], 0
     for i, value in enumerate(batch.column(column)):
