@@ -15,20 +15,25 @@ Nothing is ever deleted, and a rerun with the same rows changes nothing.
 The merged rows are staged once as Parquet in the shared checkpoint folder
 before the overwrite, which both fixes the row numbering and cuts the lineage
 to the files being replaced; the staged folders are removed after the write.
-If the write fails midway they stay, and the next merge completes it from them.
-When the touched partitions hold no rows yet (a new table, a new month) the
-join is skipped and every row is an insert.  The highest id handed out is
+If the write fails midway they stay: readers take the touched partitions from
+them, and the next merge completes the write.  When the touched partitions hold
+no rows yet (a new table, a new month) the join is skipped, every row is an
+insert, and the rows are staged once less.  The highest id handed out is
 kept in a small ledger inside the table folder, written before the rows, so a
 merge reads one value instead of the whole ``rowid`` column (tables without
-one are scanned).  Assume one writer per table.
+one are scanned).  A lock file in the table folder keeps a second writer out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import time
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +41,7 @@ from pyspark.sql import types as T
 
 from sitepulse.operators.dedup import last_per_key
 from sitepulse.schemas import LABEL_COLUMNS
-from sitepulse.session import Scratch, checkpoint_dir
+from sitepulse.session import Scratch, checkpoint_dir, remove_path
 
 ROWID = "rowid"
 # Hidden file inside a table (readers skip names starting with "_") that
@@ -44,6 +49,8 @@ ROWID = "rowid"
 ID_LEDGER = "_rowid_ledger"
 # Hidden file inside a table that names the staged rows of a write under way.
 PENDING_WRITE = "_pending_write"
+# Hidden file inside a table that exists while a writer is at work.
+LOCK = "_lock"
 # Dashboard rows are narrow (about 200 bytes); a quarter million make a
 # partition of about 50 MB, small enough that the numbering sort and the
 # Parquet files it writes spread over many tasks once merges grow.
@@ -180,9 +187,8 @@ def _partition_code(names: Sequence[str]) -> Column:
     return reduce(lambda a, b: a * F.lit(100) + b, cols)
 
 
-def _partition_filter(parts: Iterable[tuple], names: Sequence[str]) -> Column:
-    codes = [reduce(lambda a, b: a * 100 + b, [int(v) for v in p]) for p in parts]
-    return _partition_code(names).isin(codes) if codes else F.lit(False)
+def _codes(parts: Iterable[tuple]) -> list[int]:
+    return [reduce(lambda a, b: a * 100 + b, [int(v) for v in p]) for p in parts]
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -220,13 +226,48 @@ def write_line(spark: SparkSession, path: str, line: str) -> None:
         out.close()
 
 
+class TableBusy(RuntimeError):
+    """Another writer is at work on the table."""
+
+
 class DashboardTable:
-    """A dashboard table stored at ``path``."""
+    """A dashboard table stored at ``path``.
+
+    One writer works on it at a time; a second one gets :class:`TableBusy`.  A writer that died leaves
+    its lock behind.  It is taken over after ``lock_hours``, or at once by a writer of the same name,
+    so give jobs that are restarted automatically a ``writer`` name of their own.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, writer: str | None = None, lock_hours: float = 12):
         self.spark = spark
         self.path = path
         self.spec = spec
+        self.writer = writer
+        self.lock_hours = lock_hours
+
+    @contextmanager
+    def _locked(self) -> Iterator[None]:
+        path = f"{self.path.rstrip('/')}/{LOCK}"
+        fs, p = _fs_path(self.spark, path)
+        name = self.writer or uuid.uuid4().hex
+        try:
+            fs.create(p, False).close()  # fails if the file exists
+        except Py4JJavaError:
+            if not fs.exists(p):
+                raise
+            holder, since = (read_line(self.spark, path) or "").strip(), fs.getFileStatus(p).getModificationTime() / 1000
+            if holder != name and time.time() - since < self.lock_hours * 3600:
+                started = time.strftime("%Y-%m-%d %H:%M:%S UTC", time.gmtime(since))
+                raise TableBusy(
+                    f"{self.spec.name}: writer {holder or 'unknown'} has been at work on {self.path} since {started}. "
+                    f"If it has died, remove {path} or wait {self.lock_hours:g} hours."
+                ) from None
+        write_line(self.spark, path, name)
+        try:
+            yield
+        finally:
+            if (read_line(self.spark, path) or "").strip() == name:
+                remove_path(self.spark, path)
 
     def _scan(self) -> DataFrame | None:
         if not path_exists(self.spark, self.path):
@@ -239,8 +280,14 @@ class DashboardTable:
             raise
 
     def read(self) -> DataFrame:
+        """All rows.  Partitions of a write that has not finished are read from its staged rows."""
         df = self._scan()
-        return df if df is not None else self.spark.createDataFrame([], self.spec.schema)
+        if df is None:
+            return self.spark.createDataFrame([], self.spec.schema)
+        staged, codes = self._pending()
+        if staged:
+            df = df.where(~_partition_code(self.spec.partition_by).isin(codes)).unionByName(self._staged_rows(staged))
+        return df
 
     @property
     def ledger_path(self) -> str:
@@ -311,17 +358,21 @@ class DashboardTable:
         partitions = sorted(partitions)
         if not partitions:
             return MergeResult(0, 0)
+        with self._locked(), Scratch(self.spark, spec.name) as scratch:
+            return self._merge(rows, partitions, scratch)
+
+    def _merge(self, rows: DataFrame, partitions: list[tuple], scratch: Scratch) -> MergeResult:
+        spec, pcols = self.spec, list(self.spec.partition_by)
         self.finish_write()
-        touched = _partition_filter(partitions, pcols)
+        codes = _codes(partitions)
         scan = self._scan()
         base = self.max_rowid()
         old = None
         # Whether the touched partitions may hold rows: their folders exist
         # (a file-system check; an empty folder only costs an empty join).
         if scan is not None and any(self._may_hold_rows(p) for p in partitions):
-            old = scan.where(touched)
+            old = scan.where(_partition_code(pcols).isin(codes))
 
-        codes = [reduce(lambda a, b: a * 100 + b, [int(v) for v in p]) for p in partitions]
         message = f"{spec.name}: row outside the touched partitions".replace("'", "")
 
         def outside(prefix: str) -> str:
@@ -331,33 +382,33 @@ class DashboardTable:
                 code = f"({code}) * 100 + CAST({_q(prefix + c)} AS BIGINT)"
             return f"NOT ({code}) IN ({', '.join(str(c) for c in codes)})"
 
-        with Scratch(self.spark, spec.name) as scratch:
-            if old is None:
-                # Nothing stored in the touched partitions: every row is new.
-                merged = rows.selectExpr(
-                    f"CAST(NULL AS BIGINT) AS {ROWID}",
-                    *[_q(c) for c in spec.row_columns],
-                    f"CASE WHEN {outside('')} THEN raise_error('{message}') ELSE 'insert' END AS _action",
-                )
-            else:
-                merged = self._joined(rows, old, f"_n AND {outside('n_')}", message)
-            merged = merged.selectExpr("*", "_action = 'insert' AS _insert")
-            # Stage once: the report plan runs a single time, and the
-            # numbering below samples and sorts these rows only.
-            merged = scratch.stage(merged, "merged")
-            stats = {
-                r["_action"]: r["n"] for r in merged.groupBy("_action").agg(F.count(F.lit(1)).alias("n")).collect()
-            }
-            result = MergeResult(int(stats.get("insert", 0)), int(stats.get("update", 0)))
-            if result.inserted or result.updated:
-                numbered = number_rows(merged, spec.order, base, "_insert", partitions=partitions_for(result.inserted), scratch=scratch)
-                self._reserve(base + result.inserted)
+        if old is None:
+            # Nothing stored in the touched partitions: every row is new.
+            merged = rows.selectExpr(
+                f"CAST(NULL AS BIGINT) AS {ROWID}",
+                *[_q(c) for c in spec.row_columns],
+                f"CASE WHEN {outside('')} THEN raise_error('{message}') ELSE 'insert' END AS _action",
+            )
+        else:
+            merged = self._joined(rows, old, f"_n AND {outside('n_')}", message)
+        merged = merged.selectExpr("*", "_action = 'insert' AS _insert")
+        # Stage once: the report plan runs a single time, the write counts the rows as they
+        # pass, and the numbering below samples and sorts these rows only.
+        merged, seen = scratch.stage_counted(
+            merged, "merged", inserted=F.count_if("_insert"), updated=F.count_if(F.col("_action") == "update"), rows=F.count(F.lit(1))
+        )
+        result = MergeResult(seen["inserted"], seen["updated"])
+        if result.inserted or result.updated:
+            numbered = number_rows(merged, spec.order, base, "_insert", partitions=partitions_for(result.inserted), scratch=scratch)
+            self._reserve(base + result.inserted)
+            if old is not None:
                 # Spark empties a partition before it moves the new files in.  Until that is done the
                 # staged rows are the only copy of the old ones, so a note says where they are.
                 numbered = scratch.stage(numbered, "numbered")
-                self._note(scratch.keep())
-                self._write(numbered, "overwrite", sum(stats.values()))
-                self._note("")
+                self._note(scratch.keep(), codes)
+            self._write(numbered, "overwrite", seen["rows"])
+            if old is not None:
+                self._note()
                 scratch.release()
         return result
 
@@ -365,15 +416,27 @@ class DashboardTable:
     def _note_path(self) -> str:
         return f"{self.path.rstrip('/')}/{PENDING_WRITE}"
 
-    def _note(self, staged: str) -> None:
-        write_line(self.spark, self._note_path, staged)
+    def _note(self, staged: str = "", codes: Sequence[int] = ()) -> None:
+        write_line(self.spark, self._note_path, f"{','.join(map(str, codes))} {staged}".strip())
+
+    def _pending(self) -> tuple[str, list[int]]:
+        """Where the rows of an unfinished write are staged, and the partitions it replaces."""
+        codes, _, staged = (read_line(self.spark, self._note_path) or "").strip().partition(" ")
+        return staged, [int(c) for c in codes.split(",") if c]
+
+    def _staged_rows(self, staged: str) -> DataFrame:
+        return self.spark.read.schema(self.spec.schema).parquet(staged).select(*self.spec.columns)
 
     def finish_write(self) -> None:
-        """Complete a write that an earlier merge began and did not finish, from its staged rows."""
-        if staged := (read_line(self.spark, self._note_path) or "").strip():
-            rows = self.spark.read.schema(self.spec.schema).parquet(staged)
+        """Complete a write that an earlier merge began and did not finish, from its staged rows.
+
+        The staged folder is left to whoever clears the checkpoint folder: an earlier run made it.
+        """
+        staged, _ = self._pending()
+        if staged:
+            rows = self._staged_rows(staged)
             self._write(rows, "overwrite", rows.count())
-            self._note("")
+            self._note()
 
     def _joined(self, rows: DataFrame, old: DataFrame, outside: str, message: str) -> DataFrame:
         """New rows full-outer-joined to the stored rows of the touched partitions."""
@@ -398,9 +461,9 @@ class DashboardTable:
         """Insert every row with new ids and no key check (a rerun duplicates rows)."""
         rows = conform(rows, self.spec).withColumn(ROWID, F.lit(None).cast("long")).withColumn("_insert", F.lit(True))
         checkpoint_dir(self.spark)
-        with Scratch(self.spark, self.spec.name) as scratch:
-            rows = scratch.stage(rows, "appended")
-            count = rows.count()
+        with self._locked(), Scratch(self.spark, self.spec.name) as scratch:
+            rows, seen = scratch.stage_counted(rows, "appended", rows=F.count(F.lit(1)))
+            count = seen["rows"]
             if count:
                 self.finish_write()
                 n = partitions_for(count)

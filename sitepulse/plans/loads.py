@@ -14,6 +14,8 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.sql import functions as F
+
 from sitepulse.config import DEFAULT_CONFIG, DateRange, ReportConfig
 from sitepulse.operators.merge import DashboardTable, MergeResult
 from sitepulse.operators.org import site_org
@@ -44,26 +46,25 @@ def backfill_by_month(
     window: DateRange,
     table: DashboardTable,
     cfg: ReportConfig = DEFAULT_CONFIG,
-    parallel: int = 4,
 ) -> list[MergeResult]:
-    """One run per calendar month of ``window``, merged in date order.
-
-    Each month's merge writes only its own year-month partition and can be
-    restarted on its own; the table ends as one run over the whole range would
-    leave it, row ids included, because inserts are numbered in table order
-    and every month's rows come after the earlier months'.  The months' rows
-    do not depend on each other, so up to ``parallel`` of them are computed
-    and staged at once from driver threads while the merges run strictly in
-    order; the staged rows are removed when the backfill ends.
+    """One merge per calendar month of ``window``, in date order, from one scan of the sources.
+
+    The rows of daily and monthly reports do not depend on other months, so those of the whole
+    range are computed at once and staged by month.  Each month's merge reads only its own part and writes only
+    its own year-month partition, and can be restarted on its own; the table ends as one run over
+    the whole range would leave it, row ids included, because inserts are numbered in table order and
+    every month's rows come after the earlier months'.  A report over a period as a whole is run month by month.
     """
-    months = report.covering(window).months()
-    if parallel <= 1 or len(months) < 2:
-        return run_ranges(report, sources, months, table, cfg)
-    checkpoint_dir(sources.spark)
-    site_org(sources, cfg)
-    with Scratch(sources.spark, f"{report.name}-backfill") as scratch, ThreadPoolExecutor(max_workers=parallel) as pool:
-        staged = [pool.submit(lambda w: scratch.stage(report.rows(sources, w, cfg), w.start.strftime("%Y%m")), m) for m in months]
-        return [table.upsert(f.result(), partitions=report.partitions(m), dedupe=False) for m, f in zip(months, staged)]
+    window = report.covering(window)
+    if report.grain == "period":
+        return run_ranges(report, sources, window.months(), table, cfg)
+    with Scratch(sources.spark, f"{report.name}-backfill") as scratch:
+        staged = scratch.stage(report.rows(sources, window, cfg), "months", partition_by=table.spec.partition_by)
+        results = []
+        for month in window.months():
+            [(y, m)] = report.partitions(month)
+            results.append(table.upsert(staged.where((F.col("year") == y) & (F.col("month") == m)), partitions=[(y, m)], dedupe=False))
+        return results
 
 
 def month_to_date_runs(month: DateRange, through: dt.date | None = None) -> list[DateRange]:

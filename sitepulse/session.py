@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -58,12 +59,20 @@ class Scratch:
         self._paths: list[str] = []
         self._kept: str | None = None
 
-    def stage(self, df: DataFrame, label: str) -> DataFrame:
+    def stage(self, df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
         path = work_path(self.spark, f"stage-{self.name}-{label}")
         self._paths.append(path)
-        df.write.parquet(path)
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)  # few files each, of even size
+        df.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.parquet(path)
 
+    def stage_counted(self, df: DataFrame, label: str, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
+        """Stage a frame and take aggregates over its rows while they are written."""
+        seen = Observation()
+        staged = self.stage(df.observe(seen, *[c.alias(name) for name, c in counts.items()]), label)
+        return staged, {name: int(seen.get.get(name) or 0) for name in counts}
+
     def keep(self) -> str:
         """Keep the last staged folder, also when the scratch closes, until :meth:`release`; its path."""
         self._kept = self._paths[-1]

@@ -40,19 +40,38 @@ def read_table(
     return reader.load()
 
 
-def day_conditions(column: str, window: DateRange, parts: int) -> list[str]:
-    """Conditions that cut a range of days into at most ``parts`` runs of whole days, one for each parallel query."""
+def day_conditions(column: str, window: DateRange, parts: int, id_column: str | None = None) -> list[str]:
+    """Conditions that cut a range of days into about ``parts`` pieces, one for each parallel query.
+
+    Pieces are runs of whole days.  Where there are fewer days than ``parts``, each day is cut
+    further by the remainder of its rows' entry ids, so that a read of one day is parallel too.
+    """
     step = -(-window.days // parts)
     starts = [window.start + dt.timedelta(days=i) for i in range(0, window.days, step)]
     edges = [f"'{day:%Y%m%d}'" for day in (*starts, window.end_exclusive)]
-    return [f"{column} >= {a} AND {column} < {b}" for a, b in zip(edges, edges[1:])]
+    days = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(edges, edges[1:])]
+    cuts = parts // len(days) if id_column else 1
+    if cuts < 2:
+        return days
+    # A negative id leaves a negative remainder, and a NULL id none.
+    shares = [f"ABS({id_column} % {cuts}) = {i}" for i in range(cuts)]
+    shares[0] = f"({shares[0]} OR {id_column} IS NULL)"
+    return [f"{day} AND {share}" for day in days for share in shares]
 
 
 def read_days(
-    spark: SparkSession, url: str, table: str, properties: Mapping[str, str], column: str, window: DateRange, parts: int
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: Mapping[str, str],
+    column: str,
+    window: DateRange,
+    parts: int,
+    id_column: str | None = None,
 ) -> DataFrame:
-    """The rows of a range of days, read as parallel queries over runs of days."""
-    return spark.read.jdbc(url, table, predicates=day_conditions(column, window, parts), properties=dict(properties))
+    """The rows of a range of days, read as parallel queries over runs or shares of days."""
+    conditions = day_conditions(column, window, parts, id_column)
+    return spark.read.jdbc(url, table, predicates=conditions, properties=dict(properties))
 
 
 def bounds_query(table: str, column: str) -> str:

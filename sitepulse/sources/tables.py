@@ -79,8 +79,9 @@ class Sources:
         ``table_names`` maps a source name to the database table (default: the
         upper-case source name).  Fact tables are read by up to
         ``fact_partitions`` connections at once, so none carries a whole
-        table: over a range of days, each query covers a run of days; without
-        a range, a run of entry ids, whose bounds one small query finds.
+        table: over a range of days, each query covers a run of days, or a share
+        of one day's entries where the days are few; without a range, a run of
+        entry ids, whose bounds one small query finds.
         """
         from sitepulse.sources.jdbc import id_bounds, read_days, read_table
 
@@ -98,7 +99,8 @@ class Sources:
 
         def load_days(name: str, window: DateRange) -> DataFrame:
             table = names.get(name, name.upper())
-            return _conform(read_days(spark, url, table, properties, FACTS[name][1], window, max(1, fact_partitions)), name)
+            id_col, day_col, _ = FACTS[name]
+            return _conform(read_days(spark, url, table, properties, day_col, window, max(1, fact_partitions), id_col), name)
 
         return cls(spark, load, day_loader=load_days)
 

@@ -77,13 +77,18 @@ def test_month_to_date_window_of_the_monthly_batch():
     assert month_range(2024, 2).days == 29
 
 
-def test_concurrent_backfill_equals_month_runs_in_order(spark, sf):
+@pytest.mark.parametrize("report", [daily.DAILY_DEVICES, monthly.MONTHLY_DEVICES_BY_TYPE], ids=lambda r: r.name)
+def test_backfill_equals_month_runs_in_order_from_one_scan(spark, sf, report):
     window = DateRange("2024-01-01", "2024-03-31")
-    sources = Sources.parquet(spark, sf)
-    tables = []
-    for parallel in (1, 4):
-        table = new_table(spark, daily.DAILY_DEVICES)
-        results = loads.backfill_by_month(daily.DAILY_DEVICES, sources, window, table, parallel=parallel)
-        assert len(results) == 3 and all(r.updated == 0 for r in results)
-        tables.append(rows_of(table.read().toPandas()))
-    assert tables[0] == tables[1]
+    scans = []
+
+    def load(name):
+        scans.append(name)
+        return Sources.parquet(spark, sf).table(name)
+
+    backfilled, in_order = new_table(spark, report), new_table(spark, report)
+    results = loads.backfill_by_month(report, Sources(spark, load), window, backfilled)
+    assert len(results) == 3 and all(r.inserted and not r.updated for r in results)
+    assert scans.count("dsrsecauto") == 1
+    loads.run_ranges(report, Sources.parquet(spark, sf), window.months(), in_order)
+    assert rows_of(backfilled.read().toPandas()) == rows_of(in_order.read().toPandas())

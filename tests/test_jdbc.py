@@ -1,5 +1,7 @@
 """Statements and staged rows of the reporting-database publisher (no database is contacted)."""
 
+import pytest
+
 from sitepulse.config import DateRange
 from sitepulse.schemas import SOURCE_SCHEMAS
 from sitepulse.sources.jdbc import bounds_query, day_conditions, merge_statement, stage_rows
@@ -35,6 +37,18 @@ def test_a_range_of_days_is_read_as_runs_of_whole_days():
     assert len(day_conditions("dsrdate", window, 16)) == 5
 
 
+@pytest.mark.parametrize("days, parts", [(1, 8), (3, 8), (3, 3), (1, 1)])
+def test_each_row_of_a_few_days_is_read_by_one_query(spark, days, parts):
+    window = DateRange("2024-03-01", f"2024-03-0{days}")
+    conditions = day_conditions("dsrdate", window, parts, "dsrid")
+    assert days <= len(conditions) <= parts and len(conditions) > parts // 2
+    ids = [*range(-20, 200), None]
+    entries = spark.createDataFrame([(i, f"2024030{d}") for i in ids for d in range(1, days + 1)], "dsrid bigint, dsrdate string")
+    shares = [entries.where(c).count() for c in conditions]
+    assert sum(shares) == entries.count() == entries.where(" OR ".join(f"({c})" for c in conditions)).count()
+    assert max(shares) < 2 * min(shares)
+
+
 def test_facts_over_a_range_use_the_day_loader(spark):
     asked = []
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitepulse.operators.merge import DashboardTable, TableSpec, number_rows
+from sitepulse.operators.merge import DashboardTable, TableBusy, TableSpec, number_rows, write_line
 from sitepulse.session import work_path
 
 SCHEMA = T.StructType(
@@ -167,7 +167,8 @@ def test_a_write_that_fails_midway_is_completed_by_the_next_merge(spark, monkeyp
     with pytest.raises(OSError):
         t.upsert(rows(spark, [(3, "c", "2024-01-06", 7)]))
     monkeypatch.setattr(DashboardTable, "_write", real)
-    assert t.read().where("siid = 1").count() == 0
+    # Readers miss nothing meanwhile: the emptied month comes from the staged rows.
+    assert {r.siid: r.rowid for r in t.read().collect()} == {1: 1, 2: 2, 3: 3}
     t.upsert(rows(spark, [(4, "d", "2024-02-06", 8)]))
     assert {r.siid: r.rowid for r in t.read().collect()} == {1: 1, 2: 2, 3: 3, 4: 4}
 
@@ -192,3 +193,35 @@ def test_files_follow_the_rows_and_not_the_tasks(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert len(t.read().inputFiles()) == 12
+
+
+def test_a_second_writer_is_turned_away(spark):
+    t = table(spark)
+    t.upsert(rows(spark, [(1, "a", "2024-01-05", 5)]))
+    other = DashboardTable(spark, t.path, SPEC, writer="nightly")
+    with t._locked():
+        for write in (other.upsert, other.append):
+            with pytest.raises(TableBusy, match="has been at work"):
+                write(rows(spark, [(1, "a", "2024-01-05", 9)]))
+    assert other.upsert(rows(spark, [(1, "a", "2024-01-05", 9)])).updated == 1
+
+
+def test_the_lock_of_a_dead_writer_is_taken_over(spark):
+    t = table(spark)
+    write_line(spark, f"{t.path}/_lock", "nightly")
+    new = rows(spark, [(1, "a", "2024-01-05", 5)])
+    with pytest.raises(TableBusy, match="nightly"):
+        t.upsert(new)
+    assert DashboardTable(spark, t.path, SPEC, writer="nightly").upsert(new).inserted == 1
+    write_line(spark, f"{t.path}/_lock", "gone")
+    assert DashboardTable(spark, t.path, SPEC, lock_hours=0).upsert(new).updated == 1
+
+
+def test_merging_no_rows(spark):
+    t = table(spark)
+    none = rows(spark, [(1, "a", "2024-01-05", 5)]).where("siid = 2")
+    for _ in range(2):
+        res = t.upsert(none, partitions=[(2024, 1)])
+        assert (res.inserted, res.updated) == (0, 0)
+        assert t.append(none) == 0
+        t.upsert(rows(spark, [(1, "a", "2024-01-05", 5)]))
