@@ -203,6 +203,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what a folder holds; none if there is no such folder."""
+    fs, p = _fs_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    fs, p = _fs_path(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def read_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a small text file, or None when there is none."""
     fs, p = _fs_path(spark, path)

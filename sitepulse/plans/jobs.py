@@ -29,6 +29,7 @@ from sitepulse.config import (
 from sitepulse.operators.merge import DashboardTable
 from sitepulse.operators.org import Org, site_org, sites_only
 from sitepulse.plans import analysis, blocks, calendar, daily, loads, monthly, quality, scorecards
+from sitepulse.plans.day_totals import DayTotals
 from sitepulse.plans.report import Report
 from sitepulse.session import Scratch, work_path
 from sitepulse.sources import jdbc
@@ -327,14 +328,13 @@ def late_rows_restatement(spark: SparkSession, source_dir: str, window: DateRang
 def month_to_date_restatement(spark: SparkSession, source_dir: str, month: DateRange = MARCH_2024) -> DataFrame:
     """Monthly agency strength rerun every day of a month over the month to date.
 
-    The month's facts are read once and staged; every run computes from them.
+    Each run reads the facts of its own day and takes the means from the totals stored so far.
     """
     table = new_table(spark, monthly.MONTHLY_AGENCY)
     sources = Sources.parquet(spark, source_dir)
-    with Scratch(spark, "month-to-date") as scratch:
-        facts = scratch.stage(sources.fact("dsragencysecstaff", month), "facts")
-        runs = loads.month_to_date_runs(month)
-        loads.run_ranges(monthly.MONTHLY_AGENCY, sources.replace(dsragencysecstaff=facts), runs, table, to_date=True)
+    totals = DayTotals(monthly.MONTHLY_AGENCY, work_path(spark, "day-totals"))
+    for run in loads.month_to_date_runs(month):
+        totals.run(sources, run.end, table, days=[run.end])
     return table.read()
 
 

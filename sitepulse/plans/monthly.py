@@ -33,7 +33,7 @@ def _monthly(name, measures, rollup: Rollup, order=None) -> Report:
         key=CAT_KEY if cat else MONTH_KEY,
         order=order or (CAT_ORDER if cat else MONTH_ORDER),
     )
-    return Report(name, spec, rollup_builder(rollup), "month")
+    return Report(name, spec, rollup_builder(rollup), "month", rollup)
 
 
 _AGENCY = "dsragencysecstaff"

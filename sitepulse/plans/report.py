@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from sitepulse.config import DEFAULT_CONFIG, DateRange, ReportConfig, month_range
 from sitepulse.operators.merge import ROWID, DashboardTable, MergeResult, TableSpec
+from sitepulse.plans.rollup import Rollup
 from sitepulse.schemas import ORG_TYPES
 from sitepulse.sources.tables import Sources
 
@@ -64,6 +65,7 @@ class Report:
     table: TableSpec
     build: Builder
     grain: str  # "day", "month" or "period"
+    rollup: Rollup | None = None  # what ``build`` computes, where it is a plain rollup
 
     def rows(self, sources: Sources, window: DateRange, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
         return self.build(sources, window, cfg)

@@ -13,6 +13,8 @@ month, with or without category), the measures and the monthly divisor.  A
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -42,21 +44,36 @@ class Rollup:
     day_name: str = "date"
 
 
-def site_rows(spec: Rollup, sources: Sources, window: DateRange, cfg: ReportConfig, org: Org) -> DataFrame:
-    """The measures per site and day (``dsrdate``) or month (``_month``), without labels.
+def kept_entries(
+    spec: Rollup, sources: Sources, window: DateRange, cfg: ReportConfig, org: Org | None = None, only: Sequence[dt.date] = ()
+) -> DataFrame:
+    """The entries a report counts, each once: its exclusions and gate applied, copies removed.
 
-    Sites that are not active may remain when ``org`` is too large to broadcast; a join to it drops them.
+    With ``org``, entries of sites that are not active are left out where that is cheap; with
+    ``only``, those of other days.
     """
     f = sources.fact(spec.source, window)
+    if only:
+        f = f.where(F.col("dsrdate").isin(*only))
     if spec.exclude:
         f = exclude_categories(f, getattr(cfg.categories, spec.exclude), CATEGORY)
     if spec.gate:
         f = gate(f, spec.gate)
-    f = only_active(f, org)
+    if org is not None:
+        f = only_active(f, org)
     id_col = FACTS[spec.source][0]
     cat = [CATEGORY] if spec.by_category else []
     srcs = list(dict.fromkeys(src for _, src in spec.measures))
-    f = drop_copies(f.select(id_col, "siid", "dsrdate", *cat, *srcs), id_col, within=("siid", "dsrdate"))
+    return drop_copies(f.select(id_col, "siid", "dsrdate", *cat, *srcs), id_col, within=("siid", "dsrdate"))
+
+
+def site_rows(spec: Rollup, sources: Sources, window: DateRange, cfg: ReportConfig, org: Org) -> DataFrame:
+    """The measures per site and day (``dsrdate``) or month (``_month``), without labels.
+
+    Sites that are not active may remain when ``org`` is too large to broadcast; a join to it drops them.
+    """
+    f = kept_entries(spec, sources, window, cfg, org)
+    cat = [CATEGORY] if spec.by_category else []
     measures = dict(spec.measures)
     if spec.mean is None:
         return sum_measures(f, ["siid", "dsrdate", *cat], measures)
@@ -69,9 +86,9 @@ def site_rows(spec: Rollup, sources: Sources, window: DateRange, cfg: ReportConf
     raise ValueError(f"unknown monthly divisor {spec.mean!r}")
 
 
-def rollup_rows(spec: Rollup, sources: Sources, window: DateRange, cfg: ReportConfig) -> DataFrame:
-    org = site_org(sources, cfg)
-    rows = with_org(site_rows(spec, sources, window, cfg, org), org)
+def labelled(spec: Rollup, rows: DataFrame, org: Org) -> DataFrame:
+    """The rows of active sites with their organisation and calendar columns."""
+    rows = with_org(rows, org)
     cat = [CATEGORY] if spec.by_category else []
     outs = [out for out, _ in spec.measures]
     extra = [F.lit(1).cast("int").alias("sitecount")] if spec.sitecount else []
@@ -82,6 +99,11 @@ def rollup_rows(spec: Rollup, sources: Sources, window: DateRange, cfg: ReportCo
     return rows.select(*ORG_COLUMNS, *days, *cat, *outs, *extra)
 
 
+def rollup_rows(spec: Rollup, sources: Sources, window: DateRange, cfg: ReportConfig) -> DataFrame:
+    org = site_org(sources, cfg)
+    return labelled(spec, site_rows(spec, sources, window, cfg, org), org)
+
+
 def rollup_builder(spec: Rollup):
     def build(sources: Sources, window: DateRange, cfg: ReportConfig) -> DataFrame:
         return rollup_rows(spec, sources, window, cfg)

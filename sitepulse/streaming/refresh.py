@@ -24,21 +24,24 @@ batch) partitions, which dynamic overwrite replaces rather than adds to.  Its
 restatement and merge give the same table, so a restart resumes without loss
 or double counting.  The work per batch grows with the periods the batch
 touches, not with the history: the arrival store is read only in the touched
-months, and the touched-period set is broadcast only when it is small enough.
+months, whose small batches are merged from time to time, and the touched-period set is broadcast only when it is small enough.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitepulse.config import DEFAULT_CONFIG, DateRange, ReportConfig, month_range
-from sitepulse.operators.merge import DashboardTable, path_exists
+from sitepulse.operators.merge import DashboardTable, folder_bytes, folder_names, path_exists, read_line, write_line
 from sitepulse.plans.report import Report
 from sitepulse.schemas import FACTS, SOURCE_SCHEMAS
+from sitepulse.session import remove_path
 from sitepulse.sources.tables import Sources
 
 YM = "_ym"  # year * 100 + month of the report day, the arrival store's partition
@@ -46,6 +49,10 @@ BATCH = "_batch"  # stream and micro-batch id, the arrival store's second partit
 #: Where Spark keeps the id of the running stream, which lasts as long as its checkpoint.
 STREAM_ID = "sql.streaming.queryId"
 PERIOD = "_period"
+MERGED = "merged"  # begins the names of merged batches
+REPLACES = "_replaces"  # hidden file in a merged batch that lists what it replaces
+COMPLETE = "."  # ends that list
+FILE_BYTES = 128 * 1024 * 1024
 
 
 def _day(source: str) -> Column:
@@ -67,12 +74,21 @@ def period_of(grain: str, day: Column) -> Column:
 
 
 class ArrivalStore:
-    """All rows of one fact table that have arrived so far, partitioned by report year-month."""
+    """All rows of one fact table that have arrived so far, partitioned by report year-month.
 
-    def __init__(self, spark: SparkSession, path: str, source: str):
+    Small batches are merged: whenever a month holds ``fan_in`` batches of one level, they are copied
+    into one of the next level, so a row is copied few times and a month stays a few folders.
+    A merged folder counts once its list of the batches it replaces is written, and these no longer
+    count from then on; if the merge fails before, they still do.  Replaced batches
+    of this run are removed; those of earlier runs stay on disk unread.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, source: str, fan_in: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.source = source
+        self.fan_in = fan_in
+        self._made: set[str] = set()  # batch folders written by this run
 
     def _marker(self, name: str) -> str:
         # Names starting with "_" are skipped by Parquet readers.
@@ -97,6 +113,44 @@ class ArrivalStore:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self._marker(name))
         p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+        self._made.add(name)
+
+    def _folder(self, month: int, name: str) -> str:
+        return f"{self.path}/{YM}={month}/{BATCH}={name}"
+
+    def _batches(self, month: int) -> tuple[dict[str, int], dict[str, list[str]]]:
+        """The batches of a month that count, with their levels, and what each merged one replaces."""
+        names = [n.partition("=")[2] for n in folder_names(self.spark, f"{self.path}/{YM}={month}") if n.startswith(f"{BATCH}=")]
+        levels, replaced = {}, {}
+        for name in names:
+            if not name.startswith(MERGED):
+                levels[name] = 0
+                continue
+            listed = (read_line(self.spark, f"{self._folder(month, name)}/{REPLACES}") or "").split(",")
+            if listed[-1] == COMPLETE:
+                levels[name] = int(name.split("-")[1])
+                replaced[name] = listed[:-1]
+        gone = {n for some in replaced.values() for n in some}
+        return {n: level for n, level in levels.items() if n not in gone}, replaced
+
+    def compact(self, month: int) -> None:
+        """Merge the month's batches while there are ``fan_in`` of one level."""
+        for level in count():
+            live, replaced = self._batches(month)
+            some = sorted(n for n, at in live.items() if at == level)
+            if len(some) < self.fan_in:
+                return
+            name = f"{MERGED}-{level + 1}-{uuid.uuid4().hex[:12]}"
+            folders = [self._folder(month, n) for n in some]
+            files = 1 + sum(folder_bytes(self.spark, f) for f in folders) // FILE_BYTES
+            self.spark.read.schema(SOURCE_SCHEMAS[self.source]).parquet(*folders).coalesce(files).write.parquet(self._folder(month, name))
+            # Also what those replaced in their turn: their folders may be gone before the ones they list.
+            listed = [*some, *(n for merged in some for n in replaced.get(merged, []))]
+            write_line(self.spark, f"{self._folder(month, name)}/{REPLACES}", ",".join([*listed, COMPLETE]))
+            for n in some:
+                if n in self._made:
+                    remove_path(self.spark, self._folder(month, n))
+            self._made.add(name)
 
     def rows_in(self, months: list[int]) -> DataFrame:
         """Arrived entries of the given year-months, with the source schema; no other month's folder is opened.
@@ -105,10 +159,10 @@ class ArrivalStore:
         reports remove the copies of daily entries themselves.
         """
         schema = SOURCE_SCHEMAS[self.source]
-        folders = [f for f in (f"{self.path}/{YM}={m}" for m in months) if path_exists(self.spark, f)]
+        folders = [self._folder(m, name) for m in months for name in self._batches(m)[0]]
         if not folders:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        df = self.spark.read.schema(schema).parquet(*folders)
         entry_id, _, is_event = FACTS[self.source]
         return df.dropDuplicates([entry_id]) if is_event else df
 
@@ -143,6 +197,8 @@ class RefreshOnArrival:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         stream = self.store.spark.sparkContext.getLocalProperty(STREAM_ID)
         self.store.land(batch, batch_id, stream or "direct")
+        # A restarted stream resumes its own write.
+        self.table.writer = self.table.writer or stream
         day = _day(self.source)
         if self.window is not None:
             batch = batch.where((day >= F.lit(self.window.start)) & (day <= F.lit(self.window.end)))
@@ -171,6 +227,8 @@ class RefreshOnArrival:
         )
         rows = self.report.rows(self.sources.replace(**{self.source: arrived}), window, self.cfg)
         self.table.upsert(rows, partitions=[(m // 100, m % 100) for m in months], dedupe=False)
+        for month in months:
+            self.store.compact(month)
 
 
 def start(

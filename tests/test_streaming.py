@@ -11,6 +11,7 @@ from sitepulse.plans import daily, monthly
 from sitepulse.schemas import SOURCE_SCHEMAS
 from sitepulse.session import work_path
 from sitepulse.sources.tables import Sources
+from sitepulse.streaming import refresh
 from sitepulse.streaming.refresh import ArrivalStore, RefreshOnArrival, arrivals_from_folder, start
 
 
@@ -78,12 +79,12 @@ def refresher(spark, dims, report, window=None):
 @pytest.mark.parametrize("report", [daily.DAILY_AGENCY, monthly.MONTHLY_AGENCY], ids=lambda r: r.name)
 def test_batches_with_late_rows_and_a_replay_equal_one_run(spark, dims, report):
     window = DateRange("2024-01-01", "2024-02-29")
-    refresh, table = refresher(spark, dims, report)
+    stream, table = refresher(spark, dims, report)
     schema = SOURCE_SCHEMAS["dsragencysecstaff"]
     for i, rows in enumerate(BATCHES):
-        refresh.process(spark.createDataFrame(rows, schema), i)
+        stream.process(spark.createDataFrame(rows, schema), i)
     # A restart replays the last batch: it must not count twice.
-    refresh.process(spark.createDataFrame(BATCHES[-1], schema), len(BATCHES) - 1)
+    stream.process(spark.createDataFrame(BATCHES[-1], schema), len(BATCHES) - 1)
     got = table.read()
     assert without_ids(got) == without_ids(batch_result(spark, dims, report, window))
     ids = [r.rowid for r in got.collect()]
@@ -91,11 +92,11 @@ def test_batches_with_late_rows_and_a_replay_equal_one_run(spark, dims, report):
 
 
 def test_late_row_restates_an_old_day(spark, dims):
-    refresh, table = refresher(spark, dims, daily.DAILY_AGENCY)
+    stream, table = refresher(spark, dims, daily.DAILY_AGENCY)
     schema = SOURCE_SCHEMAS["dsragencysecstaff"]
-    refresh.process(spark.createDataFrame(BATCHES[0], schema), 0)
+    stream.process(spark.createDataFrame(BATCHES[0], schema), 0)
     first = {(r.siid, r.date): (r.rowid, r.available) for r in table.read().collect()}
-    refresh.process(spark.createDataFrame(BATCHES[2], schema), 1)
+    stream.process(spark.createDataFrame(BATCHES[2], schema), 1)
     second = {(r.siid, r.date): (r.rowid, r.available) for r in table.read().collect()}
     key = (10, day("2024-01-05"))
     assert first[key] == (first[key][0], 5)
@@ -103,27 +104,27 @@ def test_late_row_restates_an_old_day(spark, dims):
 
 
 def test_stream_restart_resumes_from_its_checkpoint(spark, dims):
-    refresh, table = refresher(spark, dims, daily.DAILY_AGENCY)
+    stream, table = refresher(spark, dims, daily.DAILY_AGENCY)
     schema = SOURCE_SCHEMAS["dsragencysecstaff"]
     feed = work_path(spark, "feed")
     progress = work_path(spark, "progress")
     for rows in BATCHES:
         spark.createDataFrame(rows, schema).write.mode("append").parquet(feed)
-        q = start(arrivals_from_folder(spark, feed, "dsragencysecstaff"), refresh, progress)
+        q = start(arrivals_from_folder(spark, feed, "dsragencysecstaff"), stream, progress)
         q.awaitTermination()
         assert q.exception() is None
     expected = batch_result(spark, dims, daily.DAILY_AGENCY, DateRange("2024-01-01", "2024-02-29"))
     assert without_ids(table.read()) == without_ids(expected)
     # Nothing new arrived: another start leaves the table as it is.
     before = sorted(tuple(r) for r in table.read().collect())
-    q = start(arrivals_from_folder(spark, feed, "dsragencysecstaff"), refresh, progress)
+    q = start(arrivals_from_folder(spark, feed, "dsragencysecstaff"), stream, progress)
     q.awaitTermination()
     assert sorted(tuple(r) for r in table.read().collect()) == before
 
 
 def test_window_limits_the_reported_periods(spark, dims):
-    refresh, table = refresher(spark, dims, monthly.MONTHLY_AGENCY, DateRange("2024-01-01", "2024-01-31"))
-    refresh.process(spark.createDataFrame(AGENCY, SOURCE_SCHEMAS["dsragencysecstaff"]), 0)
+    stream, table = refresher(spark, dims, monthly.MONTHLY_AGENCY, DateRange("2024-01-01", "2024-01-31"))
+    stream.process(spark.createDataFrame(AGENCY, SOURCE_SCHEMAS["dsragencysecstaff"]), 0)
     assert {(r.year, r.month) for r in table.read().select("year", "month").collect()} == {(2024, 1)}
     assert table.read().where(F.col("siid") == 12).count() == 0
 
@@ -172,3 +173,41 @@ def test_a_stream_with_a_new_checkpoint_loses_and_doubles_nothing(spark, dims, r
         q.awaitTermination()
         assert q.exception() is None
     assert without_ids(table.read()) == without_ids(expected.read())
+
+
+def entries(first: int, n: int = 3) -> list[tuple]:
+    """Agency rows made up for the test: one site, one month."""
+    return [(first + i, 10, 1, 1, day("2024-01-05"), "GUNMAN", 1, 1, 1, 0, ts("2024-01-05 09:00:00")) for i in range(n)]
+
+
+def test_many_small_batches_become_few_files(spark):
+    schema, path = SOURCE_SCHEMAS["dsragencysecstaff"], work_path(spark, "arrived")
+    for i in range(50):
+        if i % 20 == 0:  # as if restarted
+            store = ArrivalStore(spark, path, "dsragencysecstaff", fan_in=4)
+        store.land(spark.createDataFrame(entries(i * 3), schema).coalesce(1), i)
+        store.compact(202401)
+    stored = store.rows_in([202401])
+    assert sorted(r.dsrid for r in stored.collect()) == list(range(150))
+    assert len(stored.inputFiles()) <= 9  # 50 in base 4 is 302
+
+
+@pytest.mark.parametrize("fails_at", ["write_line", "remove_path"])
+def test_a_merge_of_batches_that_fails_loses_and_doubles_nothing(spark, monkeypatch, fails_at):
+    schema = SOURCE_SCHEMAS["dsragencysecstaff"]
+    store = ArrivalStore(spark, work_path(spark, "arrived"), "dsragencysecstaff", fan_in=3)
+    for i in range(3):
+        store.land(spark.createDataFrame(entries(i * 3), schema), i)
+
+    def fail(*_):
+        raise OSError("the store went away")
+
+    with monkeypatch.context() as m:
+        m.setattr(refresh, fails_at, fail)
+        with pytest.raises(OSError):
+            store.compact(202401)
+    assert sorted(r.dsrid for r in store.rows_in([202401]).collect()) == list(range(9))
+    store.compact(202401)
+    store.land(spark.createDataFrame(entries(9), schema), 3)
+    assert sorted(r.dsrid for r in store.rows_in([202401]).collect()) == list(range(12))
+    assert len(store._batches(202401)[0]) == 2
