@@ -28,7 +28,7 @@ from sitepulse.config import (
 )
 from sitepulse.operators.merge import DashboardTable
 from sitepulse.operators.org import Org, site_org, sites_only
-from sitepulse.plans import analysis, blocks, calendar, daily, loads, monthly, quality, scorecards
+from sitepulse.plans import analysis, blocks, calendar, comparisons, daily, loads, monthly, quality, scorecards
 from sitepulse.plans.day_totals import DayTotals
 from sitepulse.plans.report import Report
 from sitepulse.session import Scratch, work_path
@@ -382,6 +382,16 @@ def vendor_fill_rate(spark: SparkSession, source_dir: str, window: DateRange = F
     return analysis.vendor_fill_rate(Sources.parquet(spark, source_dir), window)
 
 
+def quarterly_site_ranking(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    """Each active site's device health and guard strength per fiscal quarter, and its place in its vertical."""
+    return comparisons.quarterly_site_ranking(Sources.parquet(spark, source_dir), window)
+
+
+def incident_conditions(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    """Whether incidents are more frequent than usual on days with too few guards or failing cameras."""
+    return comparisons.incident_conditions(Sources.parquet(spark, source_dir), window)
+
+
 # -- data quality -------------------------------------------------------------------
 
 
@@ -474,3 +484,13 @@ def sqlserver_dashboard_sync(
             jdbc.publish(staged, url, target, key, [c for c in staged.columns if c not in (*key, "rowid")], properties or {})
         out.append(staged.select(F.lit(target).alias("target"), "rowid", F.to_json(F.struct(*key)).alias("key"), "year", "month"))
     return reduce(DataFrame.union, out)
+
+
+def dashboard_audit(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    """Site-days to load again, because rows came in after the load at noon of the next day."""
+    return comparisons.dashboard_audit(Sources.parquet(spark, source_dir), window)
+
+
+def category_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vendors, roles, device and visitor types written in several ways, with a preferred spelling for each."""
+    return comparisons.category_spellings(Sources.parquet(spark, source_dir))
