@@ -15,27 +15,28 @@ import numpy as np
 class ChunkIds:
     """Ids of the chunks met so far.  ``encode`` gives the ids of new chunks, in their order.
 
-    ``limit`` bounds the memory: with more chunks than that, the next call starts afresh.
+    ``limit`` and ``chars`` bound the memory: chunks beyond that number or total length are all
+    forgotten before the next call.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 800_000):
-        self.encode, self.limit = encode, limit
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 800_000, chars: int = 24_000_000):
+        self.encode, self.limit, self.chars = encode, limit, chars
         self._clear()
 
     def _clear(self) -> None:
         self.slots: dict[str, int] = {}
+        self.held = 0
         self.starts = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.int32)
 
     def texts(self, chunked: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one after another, and where each text begins and ends in them."""
-        if len(self.slots) > self.limit:
-            self._clear()
         flat = list(chain.from_iterable(chunked))
         slots = np.fromiter(map(self.slots.get, flat, repeat(-1)), np.int64, len(flat))
         if len(missing := np.flatnonzero(slots < 0)):
             new = list({flat[i] for i in missing.tolist()})
             found = self.encode(new)
+            self.held += sum(map(len, new))
             first = len(self.slots)
             self.slots.update(zip(new, range(first, first + len(new))))
             ends = self.starts[-1] + np.cumsum([len(x) for x in found])
@@ -46,6 +47,8 @@ class ChunkIds:
         sizes = self.starts[slots + 1] - begins
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]
+        if len(self.slots) > self.limit or self.held > self.chars:
+            self._clear()
         return ids, ends[np.concatenate([[0], np.cumsum([len(c) for c in chunked])]).astype(np.int64)]
 
 

@@ -176,6 +176,7 @@ def audit(docs: DataFrame, lang: str = "lang", source: str = "source", text: str
         F.expr(f"{SHARE.format(n='n', total='s.total')} - ({SHARE.format(n='n_lang', total='total_lang')})").alias("value"),
     )
     few = more.where("value > 0").mapInArrow(skybands, "lang string, source string, term string, n long, n_lang long, value long")
-    found = pairs.union(few.select("lang", "source", F.lit("term"), "term", "value"))
-    order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
-    return found.withColumn("rank", F.row_number().over(order)).where(f"part = 'pair' OR rank <= {TOP}")
+    terms = few.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value")
+    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
+    # Ranked apart from the pairs, so that each task passes on only its own best terms.
+    return pairs.withColumn("rank", rank).union(terms.withColumn("rank", rank).where(F.col("rank") <= TOP))

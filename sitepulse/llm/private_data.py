@@ -18,6 +18,8 @@ are kept; ``spans`` replaces a column of this name.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -44,7 +46,37 @@ NAMED = r"""(?i)(?:pass(?:word|wd)?|pwd|secret|token|key)["' ]*[=:]["' ]*$"""
 KNOWN = "^(?:AKIA|ASIA|ghp_|sk-|xox)"
 
 SAMPLE, TREES, DEPTH, PRECISION = 20_000, 8, 3, 0.99
-SPAN = "array<struct<start:int,end:int,text:string,before:string>>"
+SPAN = "struct<start:int,end:int,text:string,before:string>"
+SPANS = f"array<{SPAN}>"
+BLOCK = 256
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often, or in whatever loop, it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def scan(items: Column, first: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Go through an array with a value that is carried along: ``step`` takes it and an item, and
+    gives the next value and an output of type ``kind``.  Returns all outputs.
+
+    Appending copies an array, so outputs gather in blocks, which keeps the time in proportion.
+    """
+
+    def cut(found: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(found) - 1, F.lit(0)), F.lit(BLOCK))
+        return F.transform(starts, lambda i: F.slice(found, i + 1, BLOCK))
+
+    def add(state: Column, item: Column) -> Column:
+        value, output = step(state["value"], item)
+        return F.struct(value.alias("value"), F.array_append(state["out"], output).alias("out"))
+
+    def add_block(state: Column, block: Column) -> Column:
+        start = F.struct(state["value"].alias("value"), F.array().cast(f"array<{kind}>").alias("out"))
+        return once(F.aggregate(block, start, add), lambda d: F.struct(d["value"].alias("value"), F.array_append(state["out"], d["out"]).alias("out")))
+
+    start = F.struct(first.alias("value"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+    return F.aggregate(once(items, cut), start, add_block, lambda state: F.flatten(state["out"]))
 
 
 def matches(text: str, pattern: str) -> Column:
@@ -52,13 +84,36 @@ def matches(text: str, pattern: str) -> Column:
     gaps, found = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.zip_with(gaps, found, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
+    def place(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["gap"])
         end = start + F.coalesce(F.length(pair["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("text"), F.right(pair["gap"], F.lit(24)).alias("before"))
-        return F.struct(end.alias("at"), F.when(pair["hit"].isNull(), state["out"]).otherwise(F.array_append(state["out"], span)).alias("out"))
+        return end, F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("text"), F.right(pair["gap"], F.lit(24)).alias("before"))
+
+    placed = F.when(F.size(found) > 0, scan(pairs, F.lit(0), place, SPAN)).otherwise(F.array().cast(SPANS))
+    return F.filter(placed, lambda s: s["text"].isNotNull())  # no match follows the last gap
+
+
+def beside(base: Column, proposed: Column) -> Column:
+    """Each proposed ``span`` with whether a base span covers it (``covered``) or has a part in common with it (``overlaps``)."""
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out")), add, lambda s: s["out"])
+    def events(spans: Column, new: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(new).alias("new"), s["end"].alias("end"), s.alias("span")))
+
+    def reach(furthest: Column, e: Column) -> tuple[Column, Column]:
+        return F.when(e["new"], furthest).otherwise(F.greatest(furthest, e["end"])), F.struct(e.alias("e"), furthest.alias("reach"))
+
+    def judge(nearest: Column, x: Column) -> tuple[Column, Column]:
+        e = x["e"]
+        overlaps = (x["reach"] > e["start"]) | (nearest < e["end"])
+        out = F.struct(e["span"].alias("span"), (x["reach"] >= e["end"]).alias("covered"), overlaps.alias("overlaps"), e["new"].alias("new"))
+        return F.when(e["new"], nearest).otherwise(e["start"]), out
+
+    event = f"struct<start:int,new:boolean,end:int,span:{SPAN}>"
+    judged = f"struct<span:{SPAN},covered:boolean,overlaps:boolean,new:boolean>"
+    in_order = F.sort_array(F.concat(events(base, False), events(proposed, True)))
+    reached = scan(in_order, F.lit(0), reach, f"struct<e:{event},reach:int>")
+    found = F.filter(scan(F.reverse(reached), F.lit(2**31 - 1), judge, judged), lambda j: j["new"])
+    return F.when(F.size(proposed) > 0, found).otherwise(F.array().cast(f"array<{judged}>"))
 
 
 def digits(text: Column) -> Column:
@@ -67,7 +122,7 @@ def digits(text: Column) -> Column:
 
 def with_matches(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` with the four kinds in ``__email`` to ``__phone`` and proposals in ``__number`` and ``__secret``."""
-    none = F.array().cast(SPAN)
+    none = F.array().cast(SPANS)
     docs = docs.withColumn("__text", whole(text)).withColumn("__digits", F.col("__text").rlike("[0-9]"))
 
     def when(test: Column, pattern: str) -> Column:
@@ -109,16 +164,16 @@ def features(span: Column, secret: bool) -> list[Column]:
 def proposals(found: DataFrame) -> DataFrame:
     """One row per proposal: ``features`` and its ``label``."""
     base = F.concat("__email", "__ip", "__card", "__phone")
-    rows = found.select(base.alias("base"), F.explode(F.concat(tagged("__number", 0), tagged("__secret", 1))).alias("p"))
+    rows = found.select(F.explode(F.concat(tagged(beside(base, F.col("__number")), 0), tagged(beside(base, F.col("__secret")), 1))).alias("p"))
+    rows = rows.select(F.struct("p.secret", "p.span").alias("p"), F.col("p.overlaps").alias("overlaps"))
     span = F.col("p.span")
-    overlaps = F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    label = overlaps | plain_secret(span)
+    label = F.col("overlaps") | plain_secret(span)
     both = F.when(F.col("p.secret") == 1, F.array(*features(span, True))).otherwise(F.array(*features(span, False)))
     return rows.select(both.alias("features"), label.cast("double").alias("label"), F.pmod(F.xxhash64("p"), F.lit(4)).alias("part"))
 
 
-def tagged(column: str, secret: int) -> Column:
-    return F.transform(column, lambda s: F.struct(F.lit(secret).alias("secret"), s.alias("span")))
+def tagged(judged: Column, secret: int) -> Column:
+    return F.transform(judged, lambda j: F.struct(F.lit(secret).alias("secret"), j["span"].alias("span"), j["overlaps"].alias("overlaps")))
 
 
 def tree_value(node, x: Column) -> Column:
@@ -162,7 +217,7 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int =
         judged = F.transform(column, lambda s: F.struct(s.alias("s"), F.array(*features(s, secret)).alias("x")))
         new = F.filter(judged, lambda j: plain_secret(j["s"]) | private(j["x"]))
         # A proposal that a base span covers adds nothing.
-        return F.filter(F.transform(new, lambda j: j["s"]), lambda s: ~F.exists(base, lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"])))
+        return F.transform(F.filter(beside(base, F.transform(new, lambda j: j["s"])), lambda j: ~j["covered"]), lambda j: j["span"])
 
     columns = {"__number": kept("__number", False), "__secret": kept("__secret", True)}
     ordered = [numbered(kind, n) for n, kind in enumerate(KINDS)]
@@ -178,15 +233,21 @@ def numbered(kind: str, n: int) -> Column:
 def mask(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with each span of ``text`` replaced by its kind in angle brackets; overlapping spans become one."""
 
-    def add(state: Column, span: Column) -> Column:
-        between = F.substring(F.col(text), state["at"] + 1, span["start"] - state["at"])
-        new = F.array_append(state["parts"], F.concat(between, F.lit("<"), span["kind"], F.lit(">")))
-        parts = F.when(span["start"] >= state["at"], new).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
+    def merge(at: Column, span: Column) -> tuple[Column, Column]:
+        piece = F.struct(at.alias("from"), span["start"].alias("to"), F.concat(F.lit("<"), span["kind"], F.lit(">")).alias("tag"))
+        return F.greatest(at, span["end"]), piece
+
+    # What stands between the spans.  A span that begins within another one is part of it.
+    pieces = F.filter(scan(F.col("spans"), F.lit(0), merge, "struct<from:int,to:int,tag:string>"), lambda p: p["to"] >= p["from"])
 
-    def join(state: Column) -> Column:
-        return F.concat(F.array_join(state["parts"], ""), F.substring(F.col(text), state["at"] + 1, F.length(text)))
+    def join(block: Column) -> Column:
+        """The text up to the block's last span; it is cut out first, since finding a place in a text takes time by its length."""
+        first = F.get(block, F.lit(0))["from"]
+        passage = F.substring(F.col(text), first + 1, F.element_at(block, -1)["to"] - first)
+        return once(passage, lambda t: F.array_join(F.transform(block, lambda p: F.concat(F.substring(t, p["from"] - first + 1, p["to"] - p["from"]), p["tag"])), ""))
 
-    found = find(docs, key, text)
-    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")), add, join)
+    found = find(docs, key, text).withColumn("__pieces", F.when(F.size("spans") > 0, pieces))
+    blocks = F.transform(F.sequence(F.lit(0), F.size("__pieces") - 1, F.lit(BLOCK)), lambda i: F.slice("__pieces", i + 1, BLOCK))
+    rest = F.substring(F.col(text), F.array_max(F.transform("spans", lambda s: s["end"])) + 1, F.length(text))
+    masked = F.concat(F.array_join(F.transform(blocks, join), ""), rest)
     return found.withColumn(text, F.when(F.size("spans") > 0, masked).otherwise(F.col(text))).select(*docs.columns)
