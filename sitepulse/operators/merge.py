@@ -411,12 +411,15 @@ class DashboardTable:
         )
         result = MergeResult(seen["inserted"], seen["updated"])
         if result.inserted or result.updated:
-            numbered = number_rows(merged, spec.order, base, "_insert", partitions=partitions_for(result.inserted), scratch=scratch)
+            numbered = merged
+            if result.inserted:
+                numbered = number_rows(merged, spec.order, base, "_insert", partitions=partitions_for(result.inserted), scratch=scratch)
             self._reserve(base + result.inserted)
             if old is not None:
                 # Spark empties a partition before it moves the new files in.  Until that is done the
                 # staged rows are the only copy of the old ones, so a note says where they are.
-                numbered = scratch.stage(numbered, "numbered")
+                if result.inserted:
+                    numbered = scratch.stage(numbered, "numbered")
                 self._note(scratch.keep(), codes)
             self._write(numbered, "overwrite", seen["rows"])
             if old is not None:

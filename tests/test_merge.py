@@ -152,7 +152,8 @@ def test_a_first_load_that_failed_after_recording_its_ids(spark):
     assert [r.rowid for r in t.read().collect()] == [4]
 
 
-def test_a_write_that_fails_midway_is_completed_by_the_next_merge(spark, monkeypatch):
+@pytest.mark.parametrize("change, known", [((3, "c", "2024-01-06", 7), {1: (1, 5), 2: (2, 6), 3: (3, 7)}), ((1, "a", "2024-01-05", 9), {1: (1, 9), 2: (2, 6)})], ids=["insert", "update"])
+def test_a_write_that_fails_midway_is_completed_by_the_next_merge(spark, monkeypatch, change, known):
     t = table(spark)
     t.upsert(rows(spark, [(1, "a", "2024-01-05", 5), (2, "b", "2024-02-05", 6)]))
     real = DashboardTable._write
@@ -165,12 +166,12 @@ def test_a_write_that_fails_midway_is_completed_by_the_next_merge(spark, monkeyp
 
     monkeypatch.setattr(DashboardTable, "_write", fail)
     with pytest.raises(OSError):
-        t.upsert(rows(spark, [(3, "c", "2024-01-06", 7)]))
+        t.upsert(rows(spark, [change]))
     monkeypatch.setattr(DashboardTable, "_write", real)
     # Readers miss nothing meanwhile: the emptied month comes from the staged rows.
-    assert {r.siid: r.rowid for r in t.read().collect()} == {1: 1, 2: 2, 3: 3}
+    assert {r.siid: (r.rowid, r.cctv) for r in t.read().collect()} == known
     t.upsert(rows(spark, [(4, "d", "2024-02-06", 8)]))
-    assert {r.siid: r.rowid for r in t.read().collect()} == {1: 1, 2: 2, 3: 3, 4: 4}
+    assert {r.siid: (r.rowid, r.cctv) for r in t.read().collect()} == known | {4: (len(known) + 1, 8)}
 
 
 def test_rows_without_a_year_or_month_are_refused(spark):
