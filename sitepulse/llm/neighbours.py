@@ -8,6 +8,7 @@ within it.
 
 Vectors are indexed in blocks of bounded size, by a hash of their id, and queries are searched
 in blocks too: each task holds one block of either.  A query's best of all blocks are merged.
+Blocks of queries are as large as memory allows, since the vectors are sent, and indexed, once for each.
 Every vector is indexed.
 
 A vector takes no part if it is null, zero, of another length than most, or holds null or
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 #: as the radius to either side: a neighbour at the radius is met in 68 % of the windows.
 LINES, SHARE = 100, 0.6
 BLOCK = 8_192
+#: Bytes of the queries that a task holds.
+QUERY_BYTES = 32 << 20
 
 
 class Block:
@@ -80,7 +83,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, key: str = "vec_id
         return known.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias(key), F.lit(0.0).alias("score")).limit(0)
     known = known.where(F.size("v") == lengths["size"])
     blocks = -(-lengths["count"] // BLOCK)
-    query_blocks = -(-known.where("asks").count() // BLOCK) or 1
+    query_blocks = -(-known.where("asks").count() * 8 * lengths["size"] // QUERY_BYTES) or 1
 
     def dealt(n: int, seed: int) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
