@@ -14,7 +14,7 @@ from sitepulse.functions.numeric import percent
 from sitepulse.operators.aggregates import sum_measures, total
 from sitepulse.operators.dedup import drop_copies
 from sitepulse.operators.filters import exclude_categories
-from sitepulse.operators.org import only_active, site_org, sites_only
+from sitepulse.operators.org import Org, only_active, site_org, sites_only
 from sitepulse.plans import blocks
 from sitepulse.plans.rollup import CATEGORY, Rollup, site_rows
 from sitepulse.sources.tables import Sources
@@ -137,22 +137,29 @@ def org_monthly_summary(sources: Sources, window: DateRange, cfg: ReportConfig =
     )
 
 
-def vendor_fill_rate(sources: Sources, window: DateRange, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Guards authorized and present per vendor and calendar month over all active sites.
+def vendor_months(sources: Sources, window: DateRange, cfg: ReportConfig, sites: Org) -> DataFrame:
+    """Guards ``authorized`` and ``available`` per site, ``vendor`` and ``_month``.
 
-    Vendor names are compared without outer spaces and in upper case.  Vendors are placed by fill
-    rate within their month; equal rates share a place.
+    Vendor names are compared without outer spaces and in upper case.  Sites that are not active
+    may remain, as in :func:`only_active`.
     """
-    sites = sites_only(sources, cfg)
     vendor = F.upper(F.trim(CATEGORY))
     rows = sources.fact("dsragencysecstaff", window).withColumn("vendor", vendor).where("vendor <> ''")
     rows = only_active(exclude_categories(rows, cfg.categories.non_guard_monthly, "vendor"), sites)
     rows = drop_copies(rows.select("dsrid", "siid", "dsrdate", "vendor", "authorized", "available"), "dsrid", within=("siid", "dsrdate"))
-    # Per site first: sites are then counted without a distinct, and no vendor's rows meet in one task.
-    per_site = rows.groupBy("siid", "vendor", F.trunc("dsrdate", "month").alias("_month")).agg(
+    return rows.groupBy("siid", "vendor", F.trunc("dsrdate", "month").alias("_month")).agg(
         total("authorized").alias("authorized"), total("available").alias("available")
     )
-    months = per_site.join(sites.ids(), "siid", "left_semi").groupBy("vendor", "_month").agg(
+
+
+def vendor_fill_rate(sources: Sources, window: DateRange, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Guards authorized and present per vendor and calendar month over all active sites.
+
+    Vendors are placed by fill rate within their month; equal rates share a place.
+    """
+    sites = sites_only(sources, cfg)
+    # Per site first: sites are then counted without a distinct, and no vendor's rows meet in one task.
+    months = vendor_months(sources, window, cfg, sites).join(sites.ids(), "siid", "left_semi").groupBy("vendor", "_month").agg(
         F.count(F.lit(1)).alias("sites"), F.sum("authorized").alias("authorized"), F.sum("available").alias("available")
     )
     rated = months.withColumn("fill_percent", percent("available", "authorized", 2))
@@ -167,3 +174,35 @@ def vendor_fill_rate(sources: Sources, window: DateRange, cfg: ReportConfig = DE
         "fill_percent",
         F.when(F.col("fill_percent").isNotNull(), place).alias("place"),
     )
+
+
+def vendor_turnover(sources: Sources, window: DateRange, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per active site and month with guards: its vendors, and which of them started or stopped.
+
+    A vendor serves a site in a month if it had guards there.  Each month is compared with the
+    site's last month with guards before it, so a month without reports is no change of vendor;
+    the first has nothing to compare with.  Where vendors both start and stop, so many were
+    ``replaced``.
+    """
+    sites = sites_only(sources, cfg)
+    serving = vendor_months(sources, window, cfg, sites).where("available > 0")
+    months = serving.groupBy("siid", "_month").agg(F.sort_array(F.collect_set("vendor")).alias("_now"))  # a site has few vendors
+    compared = months.withColumn("_before", F.lag("_now").over(Window.partitionBy("siid").orderBy("_month"))).withColumns(
+        {"_started": F.array_except("_now", "_before"), "_stopped": F.array_except("_before", "_now")}
+    )
+
+    def count(vendors: str) -> Column:
+        return F.when(F.col(vendors).isNotNull(), F.size(vendors)).cast("bigint")
+
+    return compared.join(sites.rows(), "siid").select(
+        "siid",
+        "siname",
+        F.year("_month").alias("year"),
+        F.month("_month").alias("month"),
+        count("_now").alias("vendors"),
+        count("_started").alias("started"),
+        count("_stopped").alias("stopped"),
+        F.when(F.col("_before").isNotNull(), F.least(count("_started"), count("_stopped"))).alias("replaced"),
+        F.array_join("_started", ", ").alias("started_vendors"),
+        F.array_join("_stopped", ", ").alias("stopped_vendors"),
+    )

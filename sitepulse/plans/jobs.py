@@ -382,6 +382,11 @@ def vendor_fill_rate(spark: SparkSession, source_dir: str, window: DateRange = F
     return analysis.vendor_fill_rate(Sources.parquet(spark, source_dir), window)
 
 
+def vendor_turnover(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
+    """Guard vendors that started, stopped or took over at each site, month by month."""
+    return analysis.vendor_turnover(Sources.parquet(spark, source_dir), window)
+
+
 def quarterly_site_ranking(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:
     """Each active site's device health and guard strength per fiscal quarter, and its place in its vertical."""
     return comparisons.quarterly_site_ranking(Sources.parquet(spark, source_dir), window)
@@ -396,10 +401,8 @@ def incident_conditions(spark: SparkSession, source_dir: str, window: DateRange
 
 
 def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quality counts per fact table; rows of unknown sites are first quarantined to a side table."""
-    sources = Sources.parquet(spark, source_dir)
-    quality.quarantine_unknown_sites(sources, work_path(spark, "quarantine"))
-    return quality.source_quality(sources)
+    """Quality counts per fact table; rows of unknown sites are quarantined to a side table."""
+    return quality.check_sources(Sources.parquet(spark, source_dir), work_path(spark, "quarantine"))
 
 
 def entry_lag_report(spark: SparkSession, source_dir: str, window: DateRange = FISCAL_YEAR_2023) -> DataFrame:

@@ -15,6 +15,8 @@ the entry id, which spreads evenly however skewed the sites are.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -66,19 +68,29 @@ def _table_quality(name: str, fact: DataFrame, sites: DataFrame, active: str) ->
 
 
 def quarantine_unknown_sites(
-    sources: Sources, target_dir: str, run_id: str | None = None, cfg: ReportConfig = DEFAULT_CONFIG
+    sources: Sources,
+    target_dir: str,
+    run_id: str | None = None,
+    cfg: ReportConfig = DEFAULT_CONFIG,
+    names: Iterable[str] = tuple(FACTS),
+    parallel: int = 4,
 ) -> str:
     """Append the rows of sites that do not exist to ``<target_dir>/<table>``, one run folder each.
 
     Rows keep the fact table's own columns and get ``quarantine_run``; the
     write appends a new partition per run, so nothing already there is
-    replaced.  Returns the run id.
+    replaced.  Tables other than ``names`` are not read; up to ``parallel``
+    tables are written at once.  Returns the run id.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     sites = _site_status(sources, cfg).select("siid")
-    for name in FACTS:
+
+    def write(name: str) -> None:
         orphans = sources.table(name).join(sites, "siid", "left_anti").withColumn("quarantine_run", F.lit(run_id))
         orphans.write.mode("append").partitionBy("quarantine_run").parquet(f"{target_dir.rstrip('/')}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, names))
     return run_id
 
 
@@ -90,6 +102,17 @@ def source_quality(sources: Sources, cfg: ReportConfig = DEFAULT_CONFIG) -> Data
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def check_sources(sources: Sources, target_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Count as :func:`source_quality` does, then quarantine from the tables that have rows of unknown sites.
+
+    Counting reads three columns of each table; whole rows are read only where there is something to copy.
+    """
+    quality = source_quality(sources, cfg)
+    counted = quality.collect()  # one row per fact table
+    quarantine_unknown_sites(sources, target_dir, cfg=cfg, names=[r["table_name"] for r in counted if r["unknown_site"]])
+    return sources.spark.createDataFrame(counted, quality.schema)
+
+
 LAG_COLUMNS = (
     "table_name", "rows", "before_day", "same_day", "next_day", "within_week", "within_month", "later",
     "max_lag_days",
