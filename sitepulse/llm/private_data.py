@@ -3,21 +3,23 @@
 Four kinds are found by their format alone: email addresses, IPv4 addresses, payment card
 numbers and phone numbers.  Beyond these, generous patterns propose further spans, long numbers
 and long tokens, which may overlap the others.  Boosted trees judge each proposal by its format
-and by the words before it, and a threshold calibrated on held-out proposals selects those to mask.
+and by the words before it, and a threshold set over all proposals selects those to mask.
 Proposals that begin like an access key, or follow a word such as "password" and an equals sign
 or colon, are always masked, however rare they are.
 
 The trees learn from the corpus itself.  These proposals and those that overlap one of the four
 kinds are examples of private data, others are not; the trees see only shape and context, and so also find secrets that
-lack these signs.  A bounded sample of documents is fitted on, and every text is searched.
+lack these signs.  Every text is searched twice: first for examples, of which only the number of
+each format is kept, then for the spans.
 
-Everything is a Spark expression over one row: no shuffle, no Python.  Positions count
+The search is a Spark expression over one row: no shuffle, no Python.  Positions count
 characters from 0 and ends are exclusive.  Null texts count as empty.  All columns of the input
 are kept; ``spans`` replaces a column of this name.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.ml.classification import GBTClassifier
@@ -45,7 +47,7 @@ KINDS = ["email", "ip", "card", "phone", "number", "secret"]
 NAMED = r"""(?i)(?:pass(?:word|wd)?|pwd|secret|token|key)["' ]*[=:]["' ]*$"""
 KNOWN = "^(?:AKIA|ASIA|ghp_|sk-|xox)"
 
-SAMPLE, TREES, DEPTH, PRECISION = 20_000, 8, 3, 0.99
+TREES, DEPTH, PRECISION = 8, 3, 0.99
 SPAN = "struct<start:int,end:int,text:string,before:string>"
 SPANS = f"array<{SPAN}>"
 BLOCK = 256
@@ -161,15 +163,14 @@ def features(span: Column, secret: bool) -> list[Column]:
     return [F.lit(float(secret)), size.cast("double"), share("[^0-9]+"), share("[^A-Z]+"), share("[^a-z]+"), share("[^ ().,/_+-]+"), named]
 
 
-def proposals(found: DataFrame) -> DataFrame:
-    """One row per proposal: ``features`` and its ``label``."""
+def examples(found: DataFrame) -> DataFrame:
+    """The proposals of all texts: how many (``weight``) have the same ``features`` and ``label``."""
     base = F.concat("__email", "__ip", "__card", "__phone")
     rows = found.select(F.explode(F.concat(tagged(beside(base, F.col("__number")), 0), tagged(beside(base, F.col("__secret")), 1))).alias("p"))
-    rows = rows.select(F.struct("p.secret", "p.span").alias("p"), F.col("p.overlaps").alias("overlaps"))
     span = F.col("p.span")
-    label = F.col("overlaps") | plain_secret(span)
+    label = F.col("p.overlaps") | plain_secret(span)
     both = F.when(F.col("p.secret") == 1, F.array(*features(span, True))).otherwise(F.array(*features(span, False)))
-    return rows.select(both.alias("features"), label.cast("double").alias("label"), F.pmod(F.xxhash64("p"), F.lit(4)).alias("part"))
+    return rows.groupBy(both.alias("features"), label.cast("double").alias("label")).agg(F.count("*").cast("double").alias("weight"))
 
 
 def tagged(judged: Column, secret: int) -> Column:
@@ -185,18 +186,21 @@ def tree_value(node, x: Column) -> Column:
 
 def fit(found: DataFrame):
     """A function from a column of features to whether the span is private data."""
-    known = staged(proposals(found), "proposals")
-    train, held = known.where("part > 0"), known.where("part = 0")
-    if train.select("label").distinct().count() < 2:
+    known = staged(examples(found), "examples")
+    rows, labels = known.agg(F.count("*"), F.count_distinct("label")).first()
+    if labels < 2:
         return lambda x: F.lit(False)
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1, checkpointInterval=-1).fit(train.select("label", array_to_vector("features").alias("features")))
+    # With fewer bins than the root of the number of rows, places to split at would come from a part of the rows.
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=max(32, math.isqrt(rows) + 1), stepSize=0.3, seed=1, weightCol="weight", checkpointInterval=-1)
+    model = trees.fit(known.withColumn("features", array_to_vector("features")))
     roots = [(w, t._call_java("rootNode")) for w, t in zip(model.treeWeights, model.trees)]
 
     def value(x: Column) -> Column:
         return sum((tree_value(root, x) * float(w) for w, root in roots), F.lit(0.0))
 
-    # The lowest value from which on nearly all held-out proposals are private data.
-    steps = held.groupBy(F.round(value(F.col("features")), 3).alias("v")).agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("v")).collect()
+    # The lowest value from which on nearly all proposals are private data.
+    sums = F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")
+    steps = known.groupBy(F.round(value(F.col("features")), 3).alias("v")).agg(*sums).orderBy(F.desc("v")).collect()
     threshold, right, total = float("inf"), 0.0, 0
     for row in steps:  # a few hundred: one for each combination of leaves
         right, total = right + row["right"], total + row["n"]
@@ -205,11 +209,9 @@ def fit(found: DataFrame):
     return lambda x: value(x) >= threshold
 
 
-def find(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = SAMPLE) -> DataFrame:
+def find(docs: DataFrame, *, text: str = "text") -> DataFrame:
     """``docs`` with ``spans``: kind, start and end of all that was found, by start and then kind."""
-    keys = docs.select(key).where(F.col(key).isNotNull()).distinct().orderBy(F.xxhash64(key), key).limit(sample)
-    keys = docs.sparkSession.createDataFrame(keys.collect(), keys.schema)  # bounded by ``sample``
-    private = fit(with_matches(docs.select(key, text).join(F.broadcast(keys), key, "left_semi"), text))
+    private = fit(with_matches(docs.select(text), text))
     found = with_matches(docs.drop("spans") if text != "spans" else docs, text)
 
     def kept(column: str, secret: bool) -> Column:
@@ -230,7 +232,7 @@ def numbered(kind: str, n: int) -> Column:
     return F.transform(f"__{kind}", lambda s: F.struct(s["start"].alias("start"), F.lit(n).alias("kind"), s["end"].alias("end")))
 
 
-def mask(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def mask(docs: DataFrame, *, text: str = "text") -> DataFrame:
     """``docs`` with each span of ``text`` replaced by its kind in angle brackets; overlapping spans become one."""
 
     def merge(at: Column, span: Column) -> tuple[Column, Column]:
@@ -246,7 +248,7 @@ def mask(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         passage = F.substring(F.col(text), first + 1, F.element_at(block, -1)["to"] - first)
         return once(passage, lambda t: F.array_join(F.transform(block, lambda p: F.concat(F.substring(t, p["from"] - first + 1, p["to"] - p["from"]), p["tag"])), ""))
 
-    found = find(docs, key, text).withColumn("__pieces", F.when(F.size("spans") > 0, pieces))
+    found = find(docs, text=text).withColumn("__pieces", F.when(F.size("spans") > 0, pieces))
     blocks = F.transform(F.sequence(F.lit(0), F.size("__pieces") - 1, F.lit(BLOCK)), lambda i: F.slice("__pieces", i + 1, BLOCK))
     rest = F.substring(F.col(text), F.array_max(F.transform("spans", lambda s: s["end"])) + 1, F.length(text))
     masked = F.concat(F.array_join(F.transform(blocks, join), ""), rest)
